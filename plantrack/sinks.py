@@ -76,3 +76,37 @@ def write_extracts(
             writer.parquet(path)
         paths[portfolio] = path
     return paths
+
+
+def write_extract_workbooks(
+    extracts: DataFrame, out_root: str, portfolios: Sequence[str], headers: Sequence[str] | None = None
+) -> DataFrame:
+    """One workbook per requested portfolio, rows in ``position`` order, written by executors.
+
+    A requested portfolio without rows still gets a header-only workbook. Returns the
+    writers' manifest (file, rows).
+    """
+    from plantrack.sources import workbooks as W
+
+    columns = [c for c in extracts.columns if c != "position"]
+    named = extracts.where(F.col("portfolio").isin(list(portfolios))).withColumn(
+        "_file", _slug_column(F.col("portfolio"), portfolios)
+    )
+    return W.write_workbooks(
+        named,
+        out_root,
+        "_file",
+        columns,
+        list(headers) if headers else columns,
+        ["position"],
+        always=[portfolio_slug(p) for p in portfolios],
+    )
+
+
+def _slug_column(col, portfolios: Sequence[str]):
+    expr = None
+    for p in portfolios:
+        expr = F.when(col == F.lit(p), F.lit(portfolio_slug(p))) if expr is None else expr.when(
+            col == F.lit(p), F.lit(portfolio_slug(p))
+        )
+    return expr
