@@ -191,3 +191,12 @@ def distinct_cases_approx(spark: SparkSession, root: str) -> DataFrame:
 def top_claims_approx(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Claim numbers carrying at least ``min_share`` of all backlog lines."""
     return X.top_claims_approx(_snapshots(spark, root), min_share)
+
+
+def closure_volume_forecast(spark: SparkSession, root: str, horizon: int = 7, weeks: int = 4) -> DataFrame:
+    """Daily closed volume per mapped portfolio and stage for the days after the last export."""
+    from plantrack.operators.forecast import closure_volume_forecast as forecast
+
+    inp = load_inputs(spark, root)
+    history = C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups)
+    return forecast(history, inp.backlog_snapshots, horizon=horizon, weeks=weeks)

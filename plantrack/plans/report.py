@@ -183,3 +183,10 @@ def top_owners_by_closures_monthly(
 def adherence_month_pivot(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
     """Monthly plan adherence spread across twelve month columns per portfolio and year."""
     return A.adherence_month_pivot(plan_adherence_with_history(spark, root, plan_day))
+
+
+def request_closure_propensity(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
+    """Closure probability of the plan day's request lines, learnt from earlier plan days."""
+    from plantrack.operators.propensity import request_closure_propensity as propensity
+
+    return propensity(request_status(spark, root, plan_day, history=True), plan_day)
