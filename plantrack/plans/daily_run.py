@@ -210,3 +210,26 @@ DAILY_REPORT_RUN_SQL = _daily_report_sql()
 def validate_plan_entries_job(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine and validated plan tables written to a fresh folder; returns the quarantine."""
     return write_validated_plan(spark, root, scratch_folder(spark, "plan_validation"))
+
+
+def write_portfolio_extract_workbooks(
+    spark: SparkSession,
+    root: str,
+    out_root: str,
+    plan_day: Day = DEFAULT_PLAN_DAY,
+    portfolios: tuple[str, ...] = EXTRACT_PORTFOLIOS,
+) -> DataFrame:
+    """Write the plan day's extracts as one workbook per requested portfolio; return the
+    writers' manifest (file, rows), itself stored as a table so the files are written once."""
+    inp = load_inputs(spark, root)
+    log = C.closure_log_for_day(inp.backlog_snapshots, inp.follow_ups, plan_day)
+    status = R.request_status(R.reconcile_plan(R.normalize_plan(inp.plan_entries, plan_day), log))
+    extracts = R.portfolio_extracts(status, plan_day, portfolios)
+    out = out_root.rstrip("/")
+    manifest = sinks.write_extract_workbooks(extracts, f"{out}/workbooks", portfolios)
+    return spark.read.parquet(sinks.write_table(manifest, f"{out}/manifest"))
+
+
+def portfolio_extract_workbooks(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
+    """The plan day's extracts written as workbooks to a fresh folder; returns the manifest."""
+    return write_portfolio_extract_workbooks(spark, root, scratch_folder(spark, "extract_workbooks"), plan_day)

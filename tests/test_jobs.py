@@ -108,3 +108,26 @@ def test_linked_claim_groups_match_union_find(spark, odd):
         want += [(m, g, len(members)) for m in members]
     got = daily_run.linked_claim_groups(spark, odd)
     assert_same_rows(got, want)
+
+
+def test_extract_workbooks_round_trip(spark, sf001):
+    from plantrack.plans import report
+    from plantrack.sources import workbooks as W
+
+    out = _fresh()
+    manifest = {r.file: r.rows for r in daily_run.write_portfolio_extract_workbooks(spark, sf001, out).collect()}
+    extracts = report.portfolio_extracts(spark, sf001).collect()
+    assert manifest == {
+        "prestacao_de_contas.xlsx": sum(r.portfolio == "PRESTAÇÃO DE CONTAS" for r in extracts),
+        "planos_economicos.xlsx": sum(r.portfolio == "PLANOS ECONOMICOS" for r in extracts),
+    }
+    schema = report.portfolio_extracts(spark, sf001).drop("position").schema
+    headers = {f.name: f.name for f in schema.fields}
+    back = W.read_workbooks(spark, os.path.join(out, "workbooks"), schema, headers=headers).collect()
+    by_file = {(r.src_file, r.src_row): r.entry_id for r in back}
+    for r in extracts:
+        name = "prestacao_de_contas.xlsx" if r.portfolio == "PRESTAÇÃO DE CONTAS" else "planos_economicos.xlsx"
+        assert by_file[(name, r.position)] == r.entry_id
+    empty = _fresh()
+    rows = daily_run.write_portfolio_extract_workbooks(spark, sf001, empty, plan_day="2020-01-05").collect()
+    assert sorted((r.file, r.rows) for r in rows) == [("planos_economicos.xlsx", 0), ("prestacao_de_contas.xlsx", 0)]
