@@ -42,16 +42,32 @@ def propensity_features(status: DataFrame) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer over all categorical columns: a single pass to learn every vocabulary.
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.3, elasticNetParam=0.0)
-    return Pipeline(stages=indexers + [encoder, assembler, model])
+    model = LogisticRegression(
+        featuresCol="features", labelCol="label", regParam=0.3, elasticNetParam=0.0, maxIter=50, tol=1e-5
+    )
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
-def fit_propensity(train: DataFrame):
-    """Fit the feature pipeline and logistic regression on labelled feature rows."""
-    return _pipeline().fit(train)
+def fit_propensity(train: DataFrame, persist: bool = True):
+    """Fit the feature pipeline and logistic regression on labelled feature rows.
+
+    Fitting makes several passes (vocabularies, then optimiser iterations), so the rows are
+    persisted once instead of recomputing their lineage (closure history and plan
+    reconciliation) on every pass; pass ``persist=False`` when the caller already did.
+    """
+    if not persist:
+        return _pipeline().fit(train)
+    rows = train.persist()
+    try:
+        return _pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score_propensity(model, rows: DataFrame) -> DataFrame:

@@ -86,13 +86,18 @@ def _closure_batch_writer(spark: SparkSession, staged_root: str, out_root: str):
         ready = [r.plan_day for r in C.plan_days(snaps).where(F.col("plan_day").isin(wanted)).collect()]
         if not ready:
             return
-        closures = C.detect_closures_all_days(snaps).where(F.col("closed_on").isin([F.lit(d) for d in ready]))
-        # 3. Replace the affected days' partitions; a day left without closures is emptied.
-        sinks.write_days(closures, out_root, "closed_on")
-        with_rows = {r.closed_on for r in closures.select("closed_on").distinct().collect()}
-        for day in ready:
-            if day not in with_rows:
-                sinks.write_day_partition(closures, out_root, "closed_on", day)
+        closures = (
+            C.detect_closures_all_days(snaps).where(F.col("closed_on").isin([F.lit(d) for d in ready])).persist()
+        )
+        try:
+            # 3. Replace the affected days' partitions; a day left without closures is emptied.
+            sinks.write_days(closures, out_root, "closed_on")
+            with_rows = {r.closed_on for r in closures.select("closed_on").distinct().collect()}
+            for day in ready:
+                if day not in with_rows:
+                    sinks.write_day_partition(closures, out_root, "closed_on", day)
+        finally:
+            closures.unpersist()
 
     return write
 
