@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantrack.functions import day_lit, is_exactly, keep_first, map_exact, null_safe_on
+from plantrack.functions.ranking import group_positions
 from plantrack.operators.closures import CLOSURE_HISTORY_CTE, CLOSURE_LOG_CTE
 from plantrack.schemas import (
     EXTRACT_PORTFOLIOS,
@@ -99,22 +100,25 @@ def portfolio_extracts(
     ``position`` is the 1-based rank within a portfolio by due_at (nulls last), then entry_id.
     """
     rows = status.where((F.col("plan_date") == day_lit(plan_day)) & F.col("portfolio").isin(list(portfolios)))
-    w = Window.partitionBy("portfolio").orderBy(F.col("due_at").asc_nulls_last(), F.col("entry_id").asc())
-    return rows.withColumn("position", F.row_number().over(w).cast("int"))
+    order = [F.col("due_at").asc_nulls_last(), F.col("entry_id").asc()]
+    return group_positions(rows, ["portfolio"], order)
 
 
 def plan_dedup_losers(normalized: DataFrame) -> DataFrame:
-    """Lines dropped by the one-line-per-item rule, each with the entry_id of its item's winner."""
-    w = Window.partitionBy(*ITEM_KEY).orderBy(*item_order())
-    ranked = normalized.select(
-        "entry_id",
-        "phase",
-        "due_at",
-        "owner",
-        F.row_number().over(w).alias("_rank"),
-        F.first("entry_id").over(w).alias("kept_entry_id"),
+    """Lines dropped by the one-line-per-item rule, each with the entry_id of its item's winner.
+
+    Winners come from the same partial top-1 as ``reconcile_plan`` (one row per item), and
+    every line is joined to its item's winner, so a large item is one winner row on the
+    right of a join rather than one group held by a single window task.
+    """
+    winners = keep_first(normalized, ITEM_KEY, item_order()).select(
+        *[F.col(c).alias(f"_w_{c}") for c in ITEM_KEY], F.col("entry_id").alias("kept_entry_id")
+    )
+    cond = null_safe_on(normalized, winners, [(c, f"_w_{c}") for c in ITEM_KEY])
+    joined = normalized.join(winners, cond, "inner")
+    return joined.where(F.col("entry_id") != F.col("kept_entry_id")).select(
+        "entry_id", "kept_entry_id", "phase", "due_at", "owner"
     )
-    return ranked.where(F.col("_rank") > 1).select("entry_id", "kept_entry_id", "phase", "due_at", "owner")
 
 
 # Reference SQL (DuckDB) fragment: the default day's normalised plan as CTE ``normalized``.

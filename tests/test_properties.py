@@ -100,3 +100,16 @@ def test_closures_survive_repartitioning(spark, odd):
     base = Counter(rows_of(C.detect_closures_all_days(snaps)))
     shuffled = snaps.repartition(13, F.rand(7))
     assert Counter(rows_of(C.detect_closures_all_days(shuffled))) == base
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 16])
+def test_group_positions_equal_row_number(spark, odd, ranges):
+    from pyspark.sql import Window
+
+    from plantrack.functions.ranking import group_positions
+
+    plan = read_table(spark, odd, "plan_entries")
+    order = [F.col("due_at").asc_nulls_last(), F.col("entry_id").asc()]
+    got = group_positions(plan, ["portfolio"], order, num_ranges=ranges).select("entry_id", "position")
+    want = plan.select("entry_id", F.row_number().over(Window.partitionBy("portfolio").orderBy(*order)).alias("position"))
+    assert Counter(rows_of(got)) == Counter(rows_of(want))
