@@ -215,7 +215,7 @@ def adherence_month_pivot(daily: DataFrame) -> DataFrame:
     return daily.groupBy("portfolio", F.year("plan_date").alias("year")).agg(*cols)
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------- result SQL (DuckDB)
 
 
 def _pct_sql(n: str, d: str) -> str:
@@ -269,15 +269,15 @@ def _plan_monthly_select(with_year: bool) -> str:
 _DAY = STATUS_DAY_CTES + ", " + _DAILY_CTE
 _HISTORY = STATUS_HISTORY_CTES + ", " + _DAILY_CTE
 
-# Reference SQL (DuckDB): plan adherence per portfolio, phase and day.
+# Result SQL (DuckDB): plan adherence per portfolio, phase and day.
 PLAN_ADHERENCE_DAILY_SQL = _DAY + _PLAN_DAILY_SELECT
-# Reference SQL (DuckDB): plan adherence per calendar year.
+# Result SQL (DuckDB): plan adherence per calendar year.
 PLAN_ADHERENCE_YEARLY_SQL = _DAY + _PLAN_YEARLY_SELECT
-# Reference SQL (DuckDB): plan adherence per month of the year, years merged.
+# Result SQL (DuckDB): plan adherence per month of the year, years merged.
 PLAN_ADHERENCE_MONTHLY_SQL = _DAY + _plan_monthly_select(False)
-# Reference SQL (DuckDB): plan adherence per year and month.
+# Result SQL (DuckDB): plan adherence per year and month.
 PLAN_ADHERENCE_MONTHLY_BY_YEAR_SQL = _DAY + _plan_monthly_select(True)
-# Reference SQL (DuckDB): daily plan adherence against the whole closure history.
+# Result SQL (DuckDB): daily plan adherence against the whole closure history.
 PLAN_ADHERENCE_WITH_HISTORY_SQL = _HISTORY + _PLAN_DAILY_SELECT
 
 _PLANNED_CTE = """
@@ -322,19 +322,19 @@ _PROD = (
     + _production_daily_cte(True)
 )
 
-# Reference SQL (DuckDB): planned volume.
+# Result SQL (DuckDB): planned volume.
 PLANNED_VOLUME_SQL = "WITH " + NORMALIZED_CTE + ", " + _PLANNED_CTE + " SELECT * FROM planned"
-# Reference SQL (DuckDB): closed volume of the default day.
+# Result SQL (DuckDB): closed volume of the default day.
 CLOSED_VOLUME_SQL = "WITH " + CLOSURE_LOG_CTE + ", " + _CLOSED_CTE + " SELECT * FROM closed_vol"
 
 _PROD_DAILY_SELECT = (
     " SELECT portfolio, phase, plan_date, allocated, closed, " + _labelled_sql("closed", "allocated") + " FROM prod_daily"
 )
-# Reference SQL (DuckDB): production adherence with the count as a join key.
+# Result SQL (DuckDB): production adherence with the count as a join key.
 PRODUCTION_ADHERENCE_DAILY_SQL = _PROD + _PROD_DAILY_SELECT
-# Reference SQL (DuckDB): production adherence as a true ratio.
+# Result SQL (DuckDB): production adherence as a true ratio.
 PRODUCTION_ADHERENCE_TRUE_RATIO_SQL = _PROD.replace(" AND p.allocated = c.closed", "") + _PROD_DAILY_SELECT
-# Reference SQL (DuckDB): production adherence over all days.
+# Result SQL (DuckDB): production adherence over all days.
 PRODUCTION_ADHERENCE_TOTAL_SQL = (
     _PROD
     + " SELECT portfolio, phase, allocated, closed, "
@@ -360,12 +360,12 @@ def _production_monthly_select(with_year: bool) -> str:
     )
 
 
-# Reference SQL (DuckDB): production adherence per month of the year, years merged.
+# Result SQL (DuckDB): production adherence per month of the year, years merged.
 PRODUCTION_ADHERENCE_MONTHLY_SQL = _PROD + _production_monthly_select(False)
-# Reference SQL (DuckDB): production adherence per year and month.
+# Result SQL (DuckDB): production adherence per year and month.
 PRODUCTION_ADHERENCE_MONTHLY_BY_YEAR_SQL = _PROD + _production_monthly_select(True)
 
-# Reference SQL (DuckDB): plan adherence per owner and day against the history.
+# Result SQL (DuckDB): plan adherence per owner and day against the history.
 OWNER_PLAN_ADHERENCE_DAILY_SQL = (
     STATUS_HISTORY_CTES
     + " SELECT owner, plan_date, allocated, closed_in_plan, "
@@ -375,7 +375,7 @@ OWNER_PLAN_ADHERENCE_DAILY_SQL = (
   FROM status WHERE owner IS NOT NULL AND plan_date IS NOT NULL GROUP BY 1, 2)"""
 )
 
-# Reference SQL (DuckDB): plan adherence per team and calendar month against the history.
+# Result SQL (DuckDB): plan adherence per team and calendar month against the history.
 TEAM_PLAN_ADHERENCE_MONTHLY_SQL = (
     STATUS_HISTORY_CTES
     + " SELECT team, year, month, allocated, closed_in_plan, "
@@ -386,7 +386,7 @@ TEAM_PLAN_ADHERENCE_MONTHLY_SQL = (
   FROM status WHERE team IS NOT NULL AND plan_date IS NOT NULL GROUP BY 1, 2, 3)"""
 )
 
-# Reference SQL (DuckDB): seven-day rolling adherence per portfolio (self-join on a day range).
+# Result SQL (DuckDB): seven-day rolling adherence per portfolio (self-join on a day range).
 PLAN_ADHERENCE_ROLLING_7D_SQL = (
     _HISTORY
     + """, per_day AS (
@@ -399,7 +399,7 @@ FROM per_day x JOIN per_day y
 GROUP BY x.portfolio, x.plan_date"""
 )
 
-# Reference SQL (DuckDB): each month's top five owners by closures as planned.
+# Result SQL (DuckDB): each month's top five owners by closures as planned.
 TOP_OWNERS_BY_CLOSURES_MONTHLY_SQL = (
     STATUS_HISTORY_CTES
     + """, per_owner AS (
@@ -413,7 +413,7 @@ SELECT year, month, rank, owner, closed_in_plan, allocated FROM (
   FROM per_owner) WHERE rank <= 5"""
 )
 
-# Reference SQL (DuckDB): monthly adherence spread over twelve columns per portfolio and year.
+# Result SQL (DuckDB): monthly adherence spread over twelve columns per portfolio and year.
 ADHERENCE_MONTH_PIVOT_SQL = (
     _HISTORY
     + """, per_month AS (

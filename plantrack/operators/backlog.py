@@ -321,31 +321,31 @@ def text_variant_audit(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------- result SQL (DuckDB)
 
 _MAPPED_PORTFOLIO_SQL = (
     "CASE WHEN portfolio IN ('ASSUNTOS CORPORATIVOS', 'Grandes Causas') THEN 'Acorp e Grandes Causas' "
     "ELSE portfolio END"
 )
 
-# Reference SQL (DuckDB): lines and distinct cases per day, portfolio and phase.
+# Result SQL (DuckDB): lines and distinct cases per day, portfolio and phase.
 BACKLOG_DAILY_SIZE_SQL = """
 SELECT snapshot_date, portfolio, phase, COUNT(*) AS lines, COUNT(DISTINCT case_id) AS cases
 FROM backlog_snapshots GROUP BY 1, 2, 3"""
 
-# Reference SQL (DuckDB): open and overdue cases per day and portfolio.
+# Result SQL (DuckDB): open and overdue cases per day and portfolio.
 BACKLOG_OVERDUE_DAILY_SQL = """
 SELECT snapshot_date, portfolio, COUNT(DISTINCT case_id) AS open_cases,
        COUNT(DISTINCT case_id) FILTER (WHERE due_at < CAST(snapshot_date AS TIMESTAMP)) AS overdue_cases
 FROM backlog_snapshots WHERE case_id IS NOT NULL GROUP BY 1, 2"""
 
-# Reference SQL (DuckDB): open request cases per day and owner.
+# Result SQL (DuckDB): open request cases per day and owner.
 OWNER_WORKLOAD_DAILY_SQL = """
 SELECT snapshot_date, owner, COUNT(DISTINCT case_id) AS requests,
        COUNT(DISTINCT case_id) FILTER (WHERE due_at < CAST(snapshot_date AS TIMESTAMP)) AS overdue
 FROM backlog_snapshots WHERE case_id IS NOT NULL AND phase = 'Solicitação' GROUP BY 1, 2"""
 
-# Reference SQL (DuckDB): backlog age per day and portfolio.
+# Result SQL (DuckDB): backlog age per day and portfolio.
 BACKLOG_AGE_PROFILE_SQL = """
 SELECT snapshot_date, portfolio, COUNT(*) AS cases, AVG(age) AS avg_age, CAST(MAX(age) AS INTEGER) AS max_age
 FROM (SELECT DISTINCT snapshot_date, portfolio, case_id, entered_at,
@@ -353,7 +353,7 @@ FROM (SELECT DISTINCT snapshot_date, portfolio, case_id, entered_at,
       FROM backlog_snapshots WHERE case_id IS NOT NULL AND entered_at IS NOT NULL)
 GROUP BY 1, 2"""
 
-# Reference SQL (DuckDB): day-over-day change in lines per portfolio.
+# Result SQL (DuckDB): day-over-day change in lines per portfolio.
 BACKLOG_CHANGE_DAY_OVER_DAY_SQL = """
 WITH per_day AS (SELECT portfolio, snapshot_date, COUNT(*) AS lines FROM backlog_snapshots GROUP BY 1, 2),
 days AS (SELECT DISTINCT snapshot_date FROM backlog_snapshots),
@@ -366,25 +366,25 @@ j AS (
 SELECT portfolio, snapshot_date, lines, CAST(prev_lines AS BIGINT) AS prev_lines,
        CAST(lines - prev_lines AS BIGINT) AS change FROM j"""
 
-# Reference SQL (DuckDB): cube of one day's lines.
+# Result SQL (DuckDB): cube of one day's lines.
 BACKLOG_ROLLUP_CUBE_SQL = """
 SELECT portfolio, team, phase, CAST(GROUPING(portfolio, team, phase) AS INTEGER) AS level, COUNT(*) AS lines
 FROM backlog_snapshots WHERE snapshot_date = DATE '2021-04-29'
 GROUP BY CUBE (portfolio, team, phase)"""
 
-# Reference SQL (DuckDB): first and last sighting of every case.
+# Result SQL (DuckDB): first and last sighting of every case.
 CASE_LIFECYCLE_SQL = """
 SELECT case_id, MIN(snapshot_date) AS first_seen, MAX(snapshot_date) AS last_seen,
        CAST(COUNT(DISTINCT snapshot_date) AS INTEGER) AS days_present,
        CAST(COUNT(DISTINCT snapshot_date) FILTER (WHERE phase = 'Solicitação') AS INTEGER) AS request_days
 FROM backlog_snapshots WHERE case_id IS NOT NULL GROUP BY 1"""
 
-# Reference SQL (DuckDB): cases and lines per claim number.
+# Result SQL (DuckDB): cases and lines per claim number.
 CLAIM_CASE_COUNTS_SQL = """
 SELECT claim_no, COUNT(DISTINCT case_id) AS cases, COUNT(*) AS lines, MIN(snapshot_date) AS first_seen
 FROM backlog_snapshots WHERE claim_no IS NOT NULL GROUP BY 1"""
 
-# Reference SQL (DuckDB): runs of consecutive request days per case.
+# Result SQL (DuckDB): runs of consecutive request days per case.
 REQUEST_PHASE_DWELL_SQL = """
 SELECT case_id, MIN(d) AS run_start, MAX(d) AS run_end, CAST(COUNT(*) AS INTEGER) AS run_days
 FROM (SELECT case_id, d, d - CAST(ROW_NUMBER() OVER (PARTITION BY case_id ORDER BY d) AS INTEGER) AS grp
@@ -392,7 +392,7 @@ FROM (SELECT case_id, d, d - CAST(ROW_NUMBER() OVER (PARTITION BY case_id ORDER
             WHERE case_id IS NOT NULL AND phase = 'Solicitação'))
 GROUP BY case_id, grp"""
 
-# Reference SQL (DuckDB): cases that left the request phase and came back.
+# Result SQL (DuckDB): cases that left the request phase and came back.
 REOPENED_REQUESTS_SQL = """
 WITH r AS (SELECT DISTINCT case_id, snapshot_date AS d FROM backlog_snapshots
            WHERE case_id IS NOT NULL AND phase = 'Solicitação'),
@@ -404,13 +404,13 @@ ex AS (SELECT case_id, MIN(d) AS first_exit FROM r
 SELECT ex.case_id, ex.first_exit, MIN(r.d) AS reentry
 FROM ex JOIN r ON r.case_id = ex.case_id AND r.d > ex.first_exit GROUP BY 1, 2"""
 
-# Reference SQL (DuckDB): exact repeats per export day.
+# Result SQL (DuckDB): exact repeats per export day.
 DUPLICATE_SNAPSHOT_ROWS_SQL = """
 WITH d AS (SELECT snapshot_date, COUNT(*) AS distinct_lines FROM (SELECT DISTINCT * FROM backlog_snapshots) GROUP BY 1),
 l AS (SELECT snapshot_date, COUNT(*) AS lines FROM backlog_snapshots GROUP BY 1)
 SELECT l.snapshot_date, lines, distinct_lines, lines - distinct_lines AS repeated FROM l JOIN d USING (snapshot_date)"""
 
-# Reference SQL (DuckDB): keys repeated within one export.
+# Result SQL (DuckDB): keys repeated within one export.
 REPEATED_CASE_KEYS_SQL = """
 WITH k AS (SELECT snapshot_date, case_id, entered_at, claim_no, COUNT(*) AS lines, COUNT(DISTINCT phase) AS phases
            FROM backlog_snapshots GROUP BY 1, 2, 3, 4 HAVING COUNT(*) > 1),
@@ -420,7 +420,7 @@ SELECT k.snapshot_date, k.case_id, k.entered_at, k.claim_no, k.lines, dl.distinc
 FROM k JOIN dl ON k.snapshot_date = dl.snapshot_date AND k.case_id IS NOT DISTINCT FROM dl.case_id
  AND k.entered_at IS NOT DISTINCT FROM dl.entered_at AND k.claim_no IS NOT DISTINCT FROM dl.claim_no"""
 
-# Reference SQL (DuckDB): load delay per export day and team.
+# Result SQL (DuckDB): load delay per export day and team.
 LATE_SNAPSHOT_LOADS_SQL = """
 SELECT snapshot_date, team, COUNT(*) AS lines, MIN(loaded_at) AS first_loaded, MAX(loaded_at) AS last_loaded,
        CAST(epoch_us(MAX(loaded_at)) - epoch_us(CAST(snapshot_date AS TIMESTAMP)) AS DOUBLE) / 3600000000.0
@@ -428,7 +428,7 @@ SELECT snapshot_date, team, COUNT(*) AS lines, MIN(loaded_at) AS first_loaded, M
        MAX(loaded_at) >= CAST(snapshot_date + 2 AS TIMESTAMP) AS late
 FROM backlog_snapshots GROUP BY 1, 2"""
 
-# Reference SQL (DuckDB): null counts of matched and grouped columns.
+# Result SQL (DuckDB): null counts of matched and grouped columns.
 NULL_JOIN_KEY_AUDIT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) "
     f"AS null_rows FROM {t}"
@@ -436,7 +436,7 @@ NULL_JOIN_KEY_AUDIT_SQL = " UNION ALL ".join(
     for c in cols
 )
 
-# Reference SQL (DuckDB): plan coverage of the open request backlog.
+# Result SQL (DuckDB): plan coverage of the open request backlog.
 PLAN_COVERAGE_DAILY_SQL = f"""
 WITH o AS (SELECT DISTINCT snapshot_date, {_MAPPED_PORTFOLIO_SQL} AS portfolio, case_id
            FROM backlog_snapshots WHERE case_id IS NOT NULL AND phase = 'Solicitação'),
@@ -448,7 +448,7 @@ GROUP BY 1, 2"""
 
 _FOLD_SQL = "strip_accents(lower(regexp_replace(trim(raw_value), ' +', ' ', 'g')))"
 
-# Reference SQL (DuckDB): spelling variants of phases and portfolios.
+# Result SQL (DuckDB): spelling variants of phases and portfolios.
 TEXT_VARIANT_AUDIT_SQL = (
     "WITH v AS ("
     + " UNION ALL ".join(

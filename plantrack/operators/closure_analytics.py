@@ -125,7 +125,7 @@ _MAPPED = (
     "ELSE portfolio END"
 )
 
-# Reference SQL (DuckDB): closure-log rows per day, owner and stage.
+# Result SQL (DuckDB): closure-log rows per day, owner and stage.
 CLOSURES_BY_OWNER_DAILY_SQL = (
     "WITH "
     + CLOSURE_HISTORY_CTE
@@ -133,7 +133,7 @@ CLOSURES_BY_OWNER_DAILY_SQL = (
 FROM closure_history GROUP BY 1, 2, 3"""
 )
 
-# Reference SQL (DuckDB): daily closures with a year-to-date running total.
+# Result SQL (DuckDB): daily closures with a year-to-date running total.
 CLOSURES_CUMULATIVE_BY_YEAR_SQL = (
     "WITH "
     + ALL_CLOSURES_CTE
@@ -146,7 +146,7 @@ FROM per"""
 _DAYS_CTE = f""", d AS (SELECT {_MAPPED} AS portfolio, closed_on, closed_on - CAST(entered_at AS DATE) AS days
            FROM all_closures WHERE entered_at IS NOT NULL)"""
 
-# Reference SQL (DuckDB): days to close per portfolio and closure month.
+# Result SQL (DuckDB): days to close per portfolio and closure month.
 TIME_TO_CLOSE_SQL = (
     "WITH "
     + ALL_CLOSURES_CTE
@@ -158,7 +158,7 @@ SELECT portfolio, CAST(year(closed_on) AS INTEGER) AS year, CAST(month(closed_on
 FROM d GROUP BY 1, 2, 3"""
 )
 
-# Reference SQL (DuckDB): planned and unplanned request closures per day and portfolio.
+# Result SQL (DuckDB): planned and unplanned request closures per day and portfolio.
 UNPLANNED_CLOSURES_SQL = (
     "WITH "
     + ALL_CLOSURES_CTE

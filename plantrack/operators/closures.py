@@ -170,7 +170,7 @@ SELECT p.case_id, p.portfolio, p.request_type, p.phase AS phase_alloc, p.team AS
        p.entered_at, p.due_at, p.owner AS owner_alloc, 'Solicitação' AS stage, {closed_on} AS closed_on
 """
 
-# Reference SQL (DuckDB): closures of the default plan day, as a brute-force pair join.
+# Result SQL (DuckDB): closures of the default plan day, as a brute-force pair join.
 DETECT_CLOSURES_SQL = (
     _CLOSURE_SELECT.format(closed_on="DATE '2021-04-29'")
     + """
@@ -184,7 +184,7 @@ WHERE p.phase = 'Solicitação' AND c.phase IS DISTINCT FROM 'Solicitação'
 """
 )
 
-# Reference SQL (DuckDB) fragment: the plan days and the closures of all of them.
+# Result SQL (DuckDB) fragment: the plan days and the closures of all of them.
 ALL_CLOSURES_CTE = (
     """
 plan_days AS (
@@ -216,7 +216,7 @@ _NULL_EXTRAS = (
     "CAST(NULL AS TIMESTAMP) AS next_contact_at, CAST(NULL AS VARCHAR) AS note"
 )
 
-# Reference SQL (DuckDB) fragment: the default day's closure log as CTE ``closure_log``.
+# Result SQL (DuckDB) fragment: the default day's closure log as CTE ``closure_log``.
 CLOSURE_LOG_CTE = (
     "closure_log AS (SELECT *"
     + _NULL_EXTRAS
@@ -227,10 +227,10 @@ CLOSURE_LOG_CTE = (
     + " WHERE followup_day = DATE '2021-04-29')"
 )
 
-# Reference SQL (DuckDB): the default day's closure log.
+# Result SQL (DuckDB): the default day's closure log.
 CLOSURE_LOG_FOR_DAY_SQL = "WITH " + CLOSURE_LOG_CTE + " SELECT * FROM closure_log"
 
-# Reference SQL (DuckDB) fragment: closure log of all plan days as CTE ``closure_history``.
+# Result SQL (DuckDB) fragment: closure log of all plan days as CTE ``closure_history``.
 CLOSURE_HISTORY_CTE = (
     ALL_CLOSURES_CTE
     + ", closure_history AS (SELECT *"
@@ -240,5 +240,5 @@ CLOSURE_HISTORY_CTE = (
     + " WHERE followup_day IN (SELECT plan_day FROM plan_days))"
 )
 
-# Reference SQL (DuckDB): the whole closure-log history.
+# Result SQL (DuckDB): the whole closure-log history.
 CLOSURE_LOG_BACKFILL_SQL = "WITH " + CLOSURE_HISTORY_CTE + " SELECT * FROM closure_history"

@@ -37,13 +37,13 @@ _MAPPED = (
     "ELSE portfolio END"
 )
 
-# Reference SQL (DuckDB): cases followed up on several days.
+# Result SQL (DuckDB): cases followed up on several days.
 FOLLOWUP_REPEAT_CASES_SQL = """
 SELECT case_id, CAST(COUNT(DISTINCT followup_day) AS INTEGER) AS followup_days, COUNT(*) AS contacts,
        MIN(followup_day) AS first_day, MAX(followup_day) AS last_day
 FROM follow_ups WHERE case_id IS NOT NULL GROUP BY 1 HAVING COUNT(DISTINCT followup_day) >= 2"""
 
-# Reference SQL (DuckDB): follow-up volume per day, portfolio and channel.
+# Result SQL (DuckDB): follow-up volume per day, portfolio and channel.
 FOLLOWUP_DAILY_VOLUME_SQL = f"""
 SELECT followup_day, {_MAPPED} AS portfolio, channel, COUNT(*) AS rows, COUNT(DISTINCT case_id) AS cases
 FROM follow_ups GROUP BY 1, 2, 3"""

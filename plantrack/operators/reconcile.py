@@ -121,7 +121,7 @@ def plan_dedup_losers(normalized: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) fragment: the default day's normalised plan as CTE ``normalized``.
+# Result SQL (DuckDB) fragment: the default day's normalised plan as CTE ``normalized``.
 NORMALIZED_CTE = """
 normalized AS (
   SELECT entry_id, case_id,
@@ -133,7 +133,7 @@ normalized AS (
   FROM plan_entries WHERE plan_date <= DATE '2021-04-29'
 )"""
 
-# Reference SQL (DuckDB) fragment: join every normalised line to the closure rows named by
+# Result SQL (DuckDB) fragment: join every normalised line to the closure rows named by
 # ``{closures}``, then keep the first line of each item (CTEs ``reconciled`` and ``status``).
 _RECONCILED_CTE = """
 reconciled AS (
@@ -156,22 +156,22 @@ reconciled AS (
 RECONCILED_DAY_CTE = _RECONCILED_CTE.format(closures="closure_log")
 RECONCILED_HISTORY_CTE = _RECONCILED_CTE.format(closures="closure_history")
 
-# Reference SQL (DuckDB): the normalised plan.
+# Result SQL (DuckDB): the normalised plan.
 NORMALIZE_PLAN_SQL = "WITH " + NORMALIZED_CTE + " SELECT * FROM normalized"
 
-# Reference SQL (DuckDB) fragment: everything up to the day's request status lines.
+# Result SQL (DuckDB) fragment: everything up to the day's request status lines.
 STATUS_DAY_CTES = "WITH " + CLOSURE_LOG_CTE + ", " + NORMALIZED_CTE + ", " + RECONCILED_DAY_CTE
 
-# Reference SQL (DuckDB) fragment: request status lines matched against the whole history.
+# Result SQL (DuckDB) fragment: request status lines matched against the whole history.
 STATUS_HISTORY_CTES = "WITH " + CLOSURE_HISTORY_CTE + ", " + NORMALIZED_CTE + ", " + RECONCILED_HISTORY_CTE
 
-# Reference SQL (DuckDB): one line per planned item with its closure marker.
+# Result SQL (DuckDB): one line per planned item with its closure marker.
 RECONCILE_PLAN_SQL = STATUS_DAY_CTES + " SELECT * FROM reconciled"
 
-# Reference SQL (DuckDB): request lines with status.
+# Result SQL (DuckDB): request lines with status.
 REQUEST_STATUS_SQL = STATUS_DAY_CTES + " SELECT * FROM status"
 
-# Reference SQL (DuckDB): the two default portfolio extracts with their positions.
+# Result SQL (DuckDB): the two default portfolio extracts with their positions.
 PORTFOLIO_EXTRACTS_SQL = (
     STATUS_DAY_CTES
     + """
@@ -182,7 +182,7 @@ WHERE plan_date = DATE '2021-04-29' AND portfolio IN ('PRESTAÇÃO DE CONTAS', '
 """
 )
 
-# Reference SQL (DuckDB): dropped lines with their item's winner.
+# Result SQL (DuckDB): dropped lines with their item's winner.
 PLAN_DEDUP_LOSERS_SQL = (
     "WITH "
     + NORMALIZED_CTE

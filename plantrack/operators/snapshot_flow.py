@@ -118,7 +118,7 @@ plan_days AS (
 _SAME_KEY = """p.case_id IS NOT DISTINCT FROM c.case_id AND p.entered_at IS NOT DISTINCT FROM c.entered_at
    AND p.claim_no IS NOT DISTINCT FROM c.claim_no"""
 
-# Reference SQL (DuckDB): brute-force pair join grouped by phases.
+# Result SQL (DuckDB): brute-force pair join grouped by phases.
 PHASE_TRANSITION_COUNTS_SQL = f"""WITH {_PLAN_DAYS_CTE}
 SELECT p.snapshot_date AS plan_day, p.phase AS from_phase, c.phase AS to_phase,
        c.snapshot_date IS NOT NULL AS next_present, COUNT(*) AS pairs
@@ -126,21 +126,21 @@ FROM backlog_snapshots p JOIN plan_days d ON p.snapshot_date = d.plan_day
 LEFT JOIN backlog_snapshots c ON c.snapshot_date = p.snapshot_date + 1 AND {_SAME_KEY}
 GROUP BY 1, 2, 3, 4"""
 
-# Reference SQL (DuckDB): lines whose key is gone from the next export.
+# Result SQL (DuckDB): lines whose key is gone from the next export.
 VANISHED_CASES_SQL = f"""WITH {_PLAN_DAYS_CTE}
 SELECT p.snapshot_date AS plan_day, p.portfolio, p.phase, COUNT(*) AS vanished
 FROM backlog_snapshots p JOIN plan_days d ON p.snapshot_date = d.plan_day
 WHERE NOT EXISTS (SELECT 1 FROM backlog_snapshots c WHERE c.snapshot_date = p.snapshot_date + 1 AND {_SAME_KEY})
 GROUP BY 1, 2, 3"""
 
-# Reference SQL (DuckDB): lines whose key was absent from the previous export.
+# Result SQL (DuckDB): lines whose key was absent from the previous export.
 NEW_CASES_DAILY_SQL = f"""WITH {_PLAN_DAYS_CTE}
 SELECT c.snapshot_date, c.portfolio, COUNT(*) AS arrivals
 FROM backlog_snapshots c JOIN plan_days d ON c.snapshot_date = d.plan_day + 1
 WHERE NOT EXISTS (SELECT 1 FROM backlog_snapshots p WHERE p.snapshot_date = c.snapshot_date - 1 AND {_SAME_KEY})
 GROUP BY 1, 2"""
 
-# Reference SQL (DuckDB): key sets per export compared with EXCEPT (nulls equal).
+# Result SQL (DuckDB): key sets per export compared with EXCEPT (nulls equal).
 BACKLOG_FLOW_BALANCE_SQL = f"""WITH {_PLAN_DAYS_CTE},
 keys AS (SELECT DISTINCT snapshot_date, case_id, entered_at, claim_no FROM backlog_snapshots)
 SELECT d.plan_day,

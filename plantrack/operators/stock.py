@@ -46,10 +46,10 @@ def stock_entries_by_day(stock: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): stock records typed with the default date.
+# Result SQL (DuckDB): stock records typed with the default date.
 STOCK_ON_DATE_SQL = "SELECT * FROM stock_cnd WHERE entered_on = '15/10/2019'"
 
-# Reference SQL (DuckDB): stock records per readable entry day.
+# Result SQL (DuckDB): stock records per readable entry day.
 STOCK_ENTRIES_BY_DAY_SQL = r"""
 WITH s AS (SELECT trim(entered_on) AS t, amount FROM stock_cnd),
 p AS (SELECT CASE

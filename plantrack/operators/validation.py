@@ -27,7 +27,7 @@ def passing_plan_entries(plan: DataFrame) -> DataFrame:
     return plan.where(cond)
 
 
-# Reference SQL (DuckDB): failing plan lines with their reasons.
+# Result SQL (DuckDB): failing plan lines with their reasons.
 VALIDATE_PLAN_ENTRIES_SQL = (
     "SELECT entry_id, concat_ws(',', "
     + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in REQUIRED_PLAN_FIELDS)

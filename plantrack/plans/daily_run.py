@@ -203,7 +203,7 @@ def _daily_report_sql() -> str:
     return " UNION ALL ".join(parts)
 
 
-# Reference SQL (DuckDB): the manifest of the default day's report.
+# Result SQL (DuckDB): the manifest of the default day's report.
 DAILY_REPORT_RUN_SQL = _daily_report_sql()
 
 

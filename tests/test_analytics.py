@@ -1,4 +1,4 @@
-"""Backlog, follow-up, stock and closure-history queries against reference SQL in DuckDB."""
+"""Backlog, follow-up, stock and closure-history queries against result SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_result_sql(spark, folder, name, query, sql):
     root = sf_dir(folder)
     expected = duck(root).execute(sql)
     columns = [d[0] for d in expected.description]
