@@ -22,7 +22,7 @@ from plantrack.operators import reconcile as R
 from plantrack.operators import stock as ST
 from plantrack.operators import validation as V
 from plantrack.runtime import scratch_folder
-from plantrack.schemas import CLOSURE_LOG_COLUMNS, DEFAULT_PLAN_DAY, DEFAULT_STOCK_DAY, EXTRACT_PORTFOLIOS
+from plantrack.schemas import CLOSURE_LOG_COLUMNS, CLOSURE_LOG_SCHEMA, DEFAULT_PLAN_DAY, DEFAULT_STOCK_DAY, EXTRACT_PORTFOLIOS
 from plantrack.sources import load_inputs, read_table
 
 Day = str | dt.date
@@ -85,7 +85,7 @@ def backfill_closure_log(
         log = C.closure_log_all_days(snaps, fups).where(F.col("closed_on").isin(wanted))
         sinks.write_days(log, table_root, "closed_on")
         spark.createDataFrame([(block,)], "block string").write.mode("append").parquet(progress_path)
-    return read_closure_log(spark, table_root, C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups).schema)
+    return read_closure_log(spark, table_root, CLOSURE_LOG_SCHEMA)
 
 
 def closure_log_backfill_job(spark: SparkSession, root: str) -> DataFrame:

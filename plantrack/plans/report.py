@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plantrack.operators import adherence as A
 from plantrack.operators import closures as C
 from plantrack.operators import reconcile as R
-from plantrack.schemas import DEFAULT_PLAN_DAY, EXTRACT_PORTFOLIOS
+from plantrack.plans.daily_run import read_closure_log
+from plantrack.schemas import CLOSURE_LOG_SCHEMA, DEFAULT_PLAN_DAY, EXTRACT_PORTFOLIOS
 from plantrack.sources import load_inputs, read_table
 
 Day = str | dt.date
@@ -42,17 +43,31 @@ def normalize_plan(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_
     return R.normalize_plan(read_table(spark, root, "plan_entries"), plan_day)
 
 
+def closure_history_source(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
+    """The closure history: read from a maintained closure-log table when one is given (its
+    ``closed_on`` partitions are pruned by day filters), else derived from the snapshots."""
+    if closure_table is not None:
+        return read_closure_log(spark, closure_table, CLOSURE_LOG_SCHEMA)
+    inp = load_inputs(spark, root)
+    return C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups)
+
+
 def reconcile_plan(
-    spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY, history: bool = False
+    spark: SparkSession,
+    root: str,
+    plan_day: Day = DEFAULT_PLAN_DAY,
+    history: bool = False,
+    closure_table: str | None = None,
 ) -> DataFrame:
     """One line per planned item, marked with its closure on the plan day.
 
     ``history=True`` matches against the whole closure history instead of the plan day's
-    log, so lines of earlier plan days can match closures of their own day.
+    log, so lines of earlier plan days can match closures of their own day; the history is
+    read from ``closure_table`` when given.
     """
     inp = load_inputs(spark, root)
     closures = (
-        C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups)
+        closure_history_source(spark, root, closure_table)
         if history
         else C.closure_log_for_day(inp.backlog_snapshots, inp.follow_ups, plan_day)
     )
@@ -60,10 +75,14 @@ def reconcile_plan(
 
 
 def request_status(
-    spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY, history: bool = False
+    spark: SparkSession,
+    root: str,
+    plan_day: Day = DEFAULT_PLAN_DAY,
+    history: bool = False,
+    closure_table: str | None = None,
 ) -> DataFrame:
     """Planned request lines with a closed / not-closed status."""
-    return R.request_status(reconcile_plan(spark, root, plan_day, history=history))
+    return R.request_status(reconcile_plan(spark, root, plan_day, history=history, closure_table=closure_table))
 
 
 def portfolio_extracts(
@@ -152,37 +171,54 @@ def production_adherence_monthly_by_year(
 
 
 def plan_adherence_with_history(
-    spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY
+    spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY, closure_table: str | None = None
 ) -> DataFrame:
     """Daily plan adherence matched against the whole closure history."""
-    return A.plan_adherence_daily(request_status(spark, root, plan_day, history=True))
+    return A.plan_adherence_daily(request_status(spark, root, plan_day, history=True, closure_table=closure_table))
 
 
-def owner_plan_adherence_daily(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
+def owner_plan_adherence_daily(
+    spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY, closure_table: str | None = None
+) -> DataFrame:
     """Plan adherence per owner and plan day against the closure history."""
-    return A.owner_plan_adherence_daily(request_status(spark, root, plan_day, history=True))
+    return A.owner_plan_adherence_daily(
+        request_status(spark, root, plan_day, history=True, closure_table=closure_table)
+    )
 
 
-def team_plan_adherence_monthly(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
+def team_plan_adherence_monthly(
+    spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY, closure_table: str | None = None
+) -> DataFrame:
     """Plan adherence per team and calendar month against the closure history."""
-    return A.team_plan_adherence_monthly(request_status(spark, root, plan_day, history=True))
+    return A.team_plan_adherence_monthly(
+        request_status(spark, root, plan_day, history=True, closure_table=closure_table)
+    )
 
 
-def plan_adherence_rolling_7d(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
+def plan_adherence_rolling_7d(
+    spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY, closure_table: str | None = None
+) -> DataFrame:
     """Seven-day rolling plan adherence per portfolio against the closure history."""
-    return A.plan_adherence_rolling_7d(plan_adherence_with_history(spark, root, plan_day))
+    return A.plan_adherence_rolling_7d(plan_adherence_with_history(spark, root, plan_day, closure_table))
 
 
 def top_owners_by_closures_monthly(
-    spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY, top: int = 5
+    spark: SparkSession,
+    root: str,
+    plan_day: Day = DEFAULT_PLAN_DAY,
+    top: int = 5,
+    closure_table: str | None = None,
 ) -> DataFrame:
     """Each month's top owners by planned requests closed as planned."""
-    return A.top_owners_by_closures_monthly(request_status(spark, root, plan_day, history=True), top=top)
+    status = request_status(spark, root, plan_day, history=True, closure_table=closure_table)
+    return A.top_owners_by_closures_monthly(status, top=top)
 
 
-def adherence_month_pivot(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
+def adherence_month_pivot(
+    spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY, closure_table: str | None = None
+) -> DataFrame:
     """Monthly plan adherence spread across twelve month columns per portfolio and year."""
-    return A.adherence_month_pivot(plan_adherence_with_history(spark, root, plan_day))
+    return A.adherence_month_pivot(plan_adherence_with_history(spark, root, plan_day, closure_table))
 
 
 def request_closure_propensity(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:

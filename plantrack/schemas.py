@@ -125,3 +125,23 @@ FOLLOW_UP_EXTRA_COLUMNS = ("claim_no", "channel", "next_contact_at", "note")
 CLOSURE_LOG_COLUMNS = CLOSURE_COLUMNS + FOLLOW_UP_EXTRA_COLUMNS
 
 PLAN_COLUMNS = tuple(f.name for f in PLAN_ENTRIES.fields)
+
+# Schema of the closure-log table (detected closures and follow-up rows together).
+CLOSURE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("case_id", T.LongType()),
+        T.StructField("portfolio", T.StringType()),
+        T.StructField("request_type", T.StringType()),
+        T.StructField("phase_alloc", T.StringType()),
+        T.StructField("team_alloc", T.StringType()),
+        T.StructField("entered_at", T.TimestampNTZType()),
+        T.StructField("due_at", T.TimestampNTZType()),
+        T.StructField("owner_alloc", T.StringType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("closed_on", T.DateType()),
+        T.StructField("claim_no", T.LongType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("next_contact_at", T.TimestampNTZType()),
+        T.StructField("note", T.StringType()),
+    ]
+)

@@ -131,3 +131,14 @@ def test_extract_workbooks_round_trip(spark, sf001):
     empty = _fresh()
     rows = daily_run.write_portfolio_extract_workbooks(spark, sf001, empty, plan_day="2020-01-05").collect()
     assert sorted((r.file, r.rows) for r in rows) == [("planos_economicos.xlsx", 0), ("prestacao_de_contas.xlsx", 0)]
+
+
+def test_history_queries_read_a_maintained_closure_table(spark, sf001):
+    from plantrack.plans import report
+
+    table = os.path.join(_fresh(), "closure_history")
+    daily_run.backfill_closure_log(spark, sf001, table).count()
+    for query in (report.plan_adherence_with_history, report.owner_plan_adherence_daily, report.adherence_month_pivot):
+        derived = Counter(rows_of(query(spark, sf001)))
+        stored = Counter(rows_of(query(spark, sf001, closure_table=table)))
+        assert derived == stored, query.__name__
