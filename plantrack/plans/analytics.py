@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantrack.operators import approx as X
 from plantrack.operators import backlog as B
@@ -13,7 +14,8 @@ from plantrack.operators import closures as C
 from plantrack.operators import followups as FU
 from plantrack.operators import snapshot_flow as SF
 from plantrack.operators import stock as ST
-from plantrack.schemas import DEFAULT_PLAN_DAY, DEFAULT_STOCK_DAY
+from plantrack.plans.daily_run import read_closure_log
+from plantrack.schemas import CLOSURE_COLUMNS, CLOSURE_LOG_SCHEMA, DEFAULT_PLAN_DAY, DEFAULT_STOCK_DAY, REQUEST_PHASE
 from plantrack.sources import load_inputs, read_table
 
 
@@ -151,36 +153,49 @@ def stock_entries_by_day(spark: SparkSession, root: str) -> DataFrame:
     return ST.stock_entries_by_day(read_table(spark, root, "stock_cnd"))
 
 
-def closures_by_owner_daily(spark: SparkSession, root: str) -> DataFrame:
+def _request_closures(spark: SparkSession, root: str, closure_table: str | None) -> DataFrame:
+    """Detected request closures of every plan day: from a maintained closure-log table when
+    given (its request-stage rows), else derived from the snapshots."""
+    if closure_table is None:
+        return C.detect_closures_all_days(_snapshots(spark, root))
+    log = read_closure_log(spark, closure_table, CLOSURE_LOG_SCHEMA)
+    return log.where(F.col("stage") == F.lit(REQUEST_PHASE)).select(*CLOSURE_COLUMNS)
+
+
+def closures_by_owner_daily(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
     """Closure-log rows per day, owner and stage over the whole history."""
+    if closure_table is not None:
+        return CA.closures_by_owner_daily(read_closure_log(spark, closure_table, CLOSURE_LOG_SCHEMA))
     inp = load_inputs(spark, root)
     return CA.closures_by_owner_daily(C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups))
 
 
-def closures_cumulative_by_year(spark: SparkSession, root: str) -> DataFrame:
+def closures_cumulative_by_year(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
     """Daily request closures with a year-to-date total per mapped portfolio."""
-    return CA.closures_cumulative_by_year(C.detect_closures_all_days(_snapshots(spark, root)))
+    return CA.closures_cumulative_by_year(_request_closures(spark, root, closure_table))
 
 
-def time_to_close(spark: SparkSession, root: str) -> DataFrame:
+def time_to_close(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
     """Days from entry to request closure per mapped portfolio and closure month."""
-    return CA.time_to_close(C.detect_closures_all_days(_snapshots(spark, root)))
+    return CA.time_to_close(_request_closures(spark, root, closure_table))
 
 
-def time_to_close_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+def time_to_close_quantiles_approx(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of days to close per mapped portfolio."""
-    return CA.time_to_close_quantiles_approx(C.detect_closures_all_days(_snapshots(spark, root)))
+    return CA.time_to_close_quantiles_approx(_request_closures(spark, root, closure_table))
 
 
-def unplanned_closures(spark: SparkSession, root: str) -> DataFrame:
+def unplanned_closures(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
     """Detected request closures with and without a plan line for their day."""
-    inp = load_inputs(spark, root)
-    return CA.unplanned_closures(C.detect_closures_all_days(inp.backlog_snapshots), inp.plan_entries)
+    plan = read_table(spark, root, "plan_entries")
+    return CA.unplanned_closures(_request_closures(spark, root, closure_table), plan)
 
 
-def closure_audit_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def closure_audit_sample(
+    spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17, closure_table: str | None = None
+) -> DataFrame:
     """A repeatable random sample of request closures for manual review."""
-    return CA.closure_audit_sample(C.detect_closures_all_days(_snapshots(spark, root)), fraction, seed)
+    return CA.closure_audit_sample(_request_closures(spark, root, closure_table), fraction, seed)
 
 
 def distinct_cases_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -142,3 +142,12 @@ def test_history_queries_read_a_maintained_closure_table(spark, sf001):
         derived = Counter(rows_of(query(spark, sf001)))
         stored = Counter(rows_of(query(spark, sf001, closure_table=table)))
         assert derived == stored, query.__name__
+
+
+def test_closure_analytics_read_a_maintained_closure_table(spark, sf001):
+    from plantrack.plans import analytics
+
+    table = os.path.join(_fresh(), "closure_history")
+    daily_run.backfill_closure_log(spark, sf001, table).count()
+    for query in (analytics.closures_by_owner_daily, analytics.time_to_close, analytics.unplanned_closures):
+        assert Counter(rows_of(query(spark, sf001))) == Counter(rows_of(query(spark, sf001, closure_table=table)))
