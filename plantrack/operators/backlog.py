@@ -288,6 +288,50 @@ def plan_coverage_daily(snapshots: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def plan_phase_mismatch_daily(snapshots: DataFrame, plan: DataFrame) -> DataFrame:
+    """Plan lines checked against the case's phase in the export of their plan day.
+
+    Per plan day that has an export and mapped plan portfolio, over lines with a case: how
+    many lines there are, how many cases appear in that day's export, how many of those
+    have an export line in exactly the planned phase, and how many are in another phase
+    only. The export side is reduced to distinct (day, case) and (day, case, phase) keys
+    before the two left joins, so plan lines never fan out.
+    """
+    export_days = F.broadcast(snapshots.select(F.col("snapshot_date").alias("_e")).distinct())
+    lines = (
+        plan.where(F.col("case_id").isNotNull() & F.col("plan_date").isNotNull())
+        .join(export_days, F.col("plan_date") == F.col("_e"), "left_semi")
+        .select("plan_date", map_exact("portfolio", PORTFOLIO_MAP).alias("portfolio"), "case_id", "phase")
+    )
+    keyed = snapshots.where(F.col("case_id").isNotNull())
+    present = keyed.select(F.col("snapshot_date").alias("_s_day"), F.col("case_id").alias("_s_case")).distinct()
+    phased = (
+        keyed.where(F.col("phase").isNotNull())
+        .select(
+            F.col("snapshot_date").alias("_m_day"), F.col("case_id").alias("_m_case"), F.col("phase").alias("_m_phase")
+        )
+        .distinct()
+        .withColumn("_match", F.lit(1))
+    )
+    joined = lines.join(
+        present, (F.col("plan_date") == F.col("_s_day")) & (F.col("case_id") == F.col("_s_case")), "left"
+    ).join(
+        phased,
+        (F.col("plan_date") == F.col("_m_day"))
+        & (F.col("case_id") == F.col("_m_case"))
+        & (F.col("phase") == F.col("_m_phase")),
+        "left",
+    )
+    out = joined.groupBy("plan_date", "portfolio").agg(
+        F.count(F.lit(1)).alias("plan_lines"),
+        F.count("_s_case").alias("in_export"),
+        F.count("_match").alias("phase_match"),
+    )
+    return out.withColumn("phase_mismatch", F.col("in_export") - F.col("phase_match")).withColumn(
+        "not_in_export", F.col("plan_lines") - F.col("in_export")
+    )
+
+
 def text_variant_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Phase and portfolio spellings that differ from their class's usual form.
 
@@ -462,3 +506,22 @@ f AS (SELECT *, FIRST_VALUE(raw_value) OVER (PARTITION BY table_name, column_nam
                                              ORDER BY rows DESC, raw_value ASC) AS canonical_value FROM v)
 SELECT table_name, column_name, raw_value, canonical_value, rows FROM f WHERE raw_value <> canonical_value"""
 )
+
+# Result SQL (DuckDB): plan lines against the case's phase in their plan day's export.
+PLAN_PHASE_MISMATCH_DAILY_SQL = f"""
+WITH e AS (SELECT DISTINCT snapshot_date, case_id FROM backlog_snapshots WHERE case_id IS NOT NULL),
+ep AS (SELECT DISTINCT snapshot_date, case_id, phase FROM backlog_snapshots
+       WHERE case_id IS NOT NULL AND phase IS NOT NULL),
+l AS (SELECT plan_date, {_MAPPED_PORTFOLIO_SQL} AS portfolio, case_id, phase FROM plan_entries
+      WHERE case_id IS NOT NULL AND plan_date IS NOT NULL
+        AND plan_date IN (SELECT snapshot_date FROM backlog_snapshots)),
+m AS (SELECT l.plan_date, l.portfolio,
+             EXISTS (SELECT 1 FROM e WHERE e.snapshot_date = l.plan_date AND e.case_id = l.case_id) AS seen,
+             EXISTS (SELECT 1 FROM ep WHERE ep.snapshot_date = l.plan_date AND ep.case_id = l.case_id
+                                        AND ep.phase = l.phase) AS same
+      FROM l)
+SELECT plan_date, portfolio, COUNT(*) AS plan_lines, COUNT(*) FILTER (WHERE seen) AS in_export,
+       COUNT(*) FILTER (WHERE same) AS phase_match,
+       COUNT(*) FILTER (WHERE seen) - COUNT(*) FILTER (WHERE same) AS phase_mismatch,
+       COUNT(*) - COUNT(*) FILTER (WHERE seen) AS not_in_export
+FROM m GROUP BY 1, 2"""

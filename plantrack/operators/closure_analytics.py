@@ -120,6 +120,91 @@ def closure_audit_sample(closures: DataFrame, fraction: float = 0.01, seed: int
     return copies.where(u < F.lit(fraction)).select(*CLOSURE_COLUMNS)
 
 
+
+def owner_closure_share_monthly(closures: DataFrame) -> DataFrame:
+    """Each owner's share of a mapped portfolio's request closures in a closure month.
+
+    Owners are compared as exact text (a null owner is its own group). Closures are
+    counted per owner first; the per-month totals come from those few rows and are joined
+    back, so no task ever holds a whole portfolio-month.
+    """
+    per_owner = (
+        _mapped(closures)
+        .groupBy(
+            "portfolio",
+            F.year("closed_on").alias("year"),
+            F.month("closed_on").alias("month"),
+            F.col("owner_alloc").alias("owner"),
+        )
+        .agg(F.count(F.lit(1)).alias("closures"))
+    )
+    totals = per_owner.groupBy(
+        F.col("portfolio").alias("_t_portfolio"), F.col("year").alias("_t_year"), F.col("month").alias("_t_month")
+    ).agg(F.sum("closures").alias("_total"))
+    joined = per_owner.join(
+        totals,
+        F.col("portfolio").eqNullSafe(F.col("_t_portfolio"))
+        & (F.col("year") == F.col("_t_year"))
+        & (F.col("month") == F.col("_t_month")),
+    )
+    return joined.select(
+        "portfolio",
+        "year",
+        "month",
+        "owner",
+        "closures",
+        F.col("_total").alias("portfolio_closures"),
+        (F.col("closures") * 100.0 / F.col("_total")).alias("share_pct"),
+    )
+
+
+def followup_after_closure_lag(closures: DataFrame, follow_ups: DataFrame) -> DataFrame:
+    """Days from a request closure to the case's first follow-up on or after the closure day.
+
+    Per mapped portfolio and closure month, over closures of identified cases (non-null
+    ``case_id``): closures, those followed up, and the mean and largest lag in days.
+
+    This is a forward as-of match on ``case_id``. Both sides are first reduced to distinct
+    (case, day) rows (closures keep their multiplicity as a count), so a case's window holds
+    at most two rows per calendar day however many lines the case has, and no pair of
+    closure and follow-up rows is ever formed.
+    """
+    closed = (
+        _mapped(closures)
+        .where(F.col("case_id").isNotNull())
+        .groupBy("case_id", F.col("closed_on").alias("day"), "portfolio")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_fu_day", F.lit(None).cast("date"))
+    )
+    contacted = (
+        follow_ups.where(F.col("case_id").isNotNull() & F.col("followup_day").isNotNull())
+        .select("case_id", F.col("followup_day").alias("day"))
+        .distinct()
+        .select(
+            "case_id",
+            "day",
+            F.lit(None).cast("string").alias("portfolio"),
+            F.lit(None).cast("bigint").alias("_n"),
+            F.col("day").alias("_fu_day"),
+        )
+    )
+    # RANGE from the current day onward includes same-day follow-ups.
+    later = Window.partitionBy("case_id").orderBy("day").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    matched = (
+        closed.unionByName(contacted)
+        .withColumn("_first_fu", F.min("_fu_day").over(later))
+        .where(F.col("_n").isNotNull())
+        .withColumn("_lag", F.datediff("_first_fu", "day"))
+    )
+    followed = F.col("_lag").isNotNull()
+    return matched.groupBy("portfolio", F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.sum("_n").alias("closures"),
+        F.sum(F.when(followed, F.col("_n")).otherwise(0)).alias("followed_up"),
+        (F.sum(F.col("_n") * F.col("_lag")) / F.sum(F.when(followed, F.col("_n")))).alias("avg_lag_days"),
+        F.max("_lag").alias("max_lag_days"),
+    )
+
+
 _MAPPED = (
     "CASE WHEN portfolio IN ('ASSUNTOS CORPORATIVOS', 'Grandes Causas') THEN 'Acorp e Grandes Causas' "
     "ELSE portfolio END"
@@ -170,3 +255,33 @@ SELECT closed_on, portfolio, COUNT(*) AS closures, COUNT(*) FILTER (WHERE hit) A
        COUNT(*) - COUNT(*) FILTER (WHERE hit) AS unplanned
 FROM m GROUP BY 1, 2"""
 )
+
+# Result SQL (DuckDB): each owner's share of a portfolio's monthly request closures.
+OWNER_CLOSURE_SHARE_MONTHLY_SQL = (
+    "WITH "
+    + ALL_CLOSURES_CTE
+    + f""", o AS (SELECT {_MAPPED} AS portfolio, CAST(year(closed_on) AS INTEGER) AS year,
+                CAST(month(closed_on) AS INTEGER) AS month, owner_alloc AS owner, COUNT(*) AS closures
+         FROM all_closures GROUP BY 1, 2, 3, 4)
+SELECT portfolio, year, month, owner, closures,
+       CAST(SUM(closures) OVER (PARTITION BY portfolio, year, month) AS BIGINT) AS portfolio_closures,
+       CAST(closures AS DOUBLE) * 100.0 / SUM(closures) OVER (PARTITION BY portfolio, year, month) AS share_pct
+FROM o"""
+)
+
+# Result SQL (DuckDB): lag from request closure to the case's first later follow-up.
+FOLLOWUP_AFTER_CLOSURE_LAG_SQL = (
+    "WITH "
+    + ALL_CLOSURES_CTE
+    + f""", c AS (SELECT {_MAPPED} AS portfolio, case_id, closed_on FROM all_closures WHERE case_id IS NOT NULL),
+f AS (SELECT DISTINCT case_id, followup_day FROM follow_ups
+      WHERE case_id IS NOT NULL AND followup_day IS NOT NULL),
+m AS (SELECT c.portfolio, c.closed_on,
+             (SELECT MIN(f.followup_day) FROM f WHERE f.case_id = c.case_id AND f.followup_day >= c.closed_on)
+               - c.closed_on AS lag
+      FROM c)
+SELECT portfolio, CAST(year(closed_on) AS INTEGER) AS year, CAST(month(closed_on) AS INTEGER) AS month,
+       COUNT(*) AS closures, COUNT(lag) AS followed_up, AVG(lag) AS avg_lag_days,
+       CAST(MAX(lag) AS INTEGER) AS max_lag_days
+FROM m GROUP BY 1, 2, 3"""
+)

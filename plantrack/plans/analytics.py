@@ -113,6 +113,12 @@ def plan_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
     return B.plan_coverage_daily(inp.backlog_snapshots, inp.plan_entries)
 
 
+def plan_phase_mismatch_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Plan lines whose planned phase is not the case's phase in that day's export."""
+    inp = load_inputs(spark, root)
+    return B.plan_phase_mismatch_daily(inp.backlog_snapshots, inp.plan_entries)
+
+
 def phase_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Line pairs between phases from each export to the next."""
     return SF.phase_transition_counts(_snapshots(spark, root))
@@ -191,6 +197,17 @@ def unplanned_closures(spark: SparkSession, root: str, closure_table: str | None
     return CA.unplanned_closures(_request_closures(spark, root, closure_table), plan)
 
 
+def owner_closure_share_monthly(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
+    """Each owner's share of a mapped portfolio's request closures per closure month."""
+    return CA.owner_closure_share_monthly(_request_closures(spark, root, closure_table))
+
+
+def followup_after_closure_lag(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
+    """Days from request closure to the case's first follow-up, per mapped portfolio and month."""
+    follow_ups = read_table(spark, root, "follow_ups")
+    return CA.followup_after_closure_lag(_request_closures(spark, root, closure_table), follow_ups)
+
+
 def closure_audit_sample(
     spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17, closure_table: str | None = None
 ) -> DataFrame:

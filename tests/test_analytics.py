@@ -42,6 +42,9 @@ CASES = [
     ("closures_cumulative_by_year", analytics.closures_cumulative_by_year, CA.CLOSURES_CUMULATIVE_BY_YEAR_SQL),
     ("time_to_close", analytics.time_to_close, CA.TIME_TO_CLOSE_SQL),
     ("unplanned_closures", analytics.unplanned_closures, CA.UNPLANNED_CLOSURES_SQL),
+    ("owner_closure_share_monthly", analytics.owner_closure_share_monthly, CA.OWNER_CLOSURE_SHARE_MONTHLY_SQL),
+    ("followup_after_closure_lag", analytics.followup_after_closure_lag, CA.FOLLOWUP_AFTER_CLOSURE_LAG_SQL),
+    ("plan_phase_mismatch_daily", analytics.plan_phase_mismatch_daily, B.PLAN_PHASE_MISMATCH_DAILY_SQL),
 ]
 
 
