@@ -149,6 +149,11 @@ def followup_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return FU.followup_daily_volume(read_table(spark, root, "follow_ups"))
 
 
+def followup_next_contact_kept(spark: SparkSession, root: str) -> DataFrame:
+    """Agreed next contacts kept, missed or still pending, per mapped portfolio and month."""
+    return FU.followup_next_contact_kept(read_table(spark, root, "follow_ups"))
+
+
 def stock_on_date(spark: SparkSession, root: str, day: str = DEFAULT_STOCK_DAY) -> DataFrame:
     """Stock records typed with one entry date."""
     return ST.stock_on_date(read_table(spark, root, "stock_cnd"), day)

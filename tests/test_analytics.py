@@ -36,6 +36,7 @@ CASES = [
     ("backlog_flow_balance", analytics.backlog_flow_balance, SF.BACKLOG_FLOW_BALANCE_SQL),
     ("followup_repeat_cases", analytics.followup_repeat_cases, FU.FOLLOWUP_REPEAT_CASES_SQL),
     ("followup_daily_volume", analytics.followup_daily_volume, FU.FOLLOWUP_DAILY_VOLUME_SQL),
+    ("followup_next_contact_kept", analytics.followup_next_contact_kept, FU.FOLLOWUP_NEXT_CONTACT_KEPT_SQL),
     ("stock_on_date", analytics.stock_on_date, ST.STOCK_ON_DATE_SQL),
     ("stock_entries_by_day", analytics.stock_entries_by_day, ST.STOCK_ENTRIES_BY_DAY_SQL),
     ("closures_by_owner_daily", analytics.closures_by_owner_daily, CA.CLOSURES_BY_OWNER_DAILY_SQL),
