@@ -34,9 +34,15 @@ def write_day_partition(df: DataFrame, table_root: str, column: str, day: str |
 
 
 def write_days(df: DataFrame, table_root: str, column: str) -> None:
-    """Replace, for every day present in ``df``, that day's partition (dynamic overwrite)."""
+    """Replace, for every day present in ``df``, that day's partition (dynamic overwrite).
+
+    Rows are rebalanced by day first, so each day is written by a few tasks of the advisory
+    size (AQE splits a heavy day and merges light ones) rather than every task writing a
+    small file into every day it happens to hold.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(table_root)
