@@ -9,6 +9,8 @@ owns, so rerunning a day, or restarting after a failure, never doubles an output
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,12 +132,16 @@ def run_daily_report(
     plan_day: Day = DEFAULT_PLAN_DAY,
     portfolios: tuple[str, ...] = EXTRACT_PORTFOLIOS,
     stock_day: str = DEFAULT_STOCK_DAY,
+    max_parallel_writes: int = 4,
 ) -> DataFrame:
     """Run the whole daily report for ``plan_day``; write every output; return a manifest.
 
     The closure log is written first and read back, so every later output reuses it
-    instead of recomputing the snapshot comparison. The manifest has one row per output
-    with the row count read back from what was written.
+    instead of recomputing the snapshot comparison. The other outputs are independent
+    small jobs, submitted from up to ``max_parallel_writes`` threads so the scheduler can
+    run their stages side by side; each still replaces only its own folder, so a rerun after
+    any failure is safe. The manifest has one row per output with the row count read back
+    from what was written.
     """
     out = out_root.rstrip("/")
     day = as_date(plan_day).isoformat()
@@ -144,7 +150,6 @@ def run_daily_report(
     status = R.request_status(R.reconcile_plan(R.normalize_plan(inp.plan_entries, plan_day), log)).persist()
     try:
         extracts = R.portfolio_extracts(status, plan_day, portfolios)
-        extract_paths = sinks.write_extracts(extracts, f"{out}/extracts/plan_day={day}", portfolios)
         daily = A.plan_adherence_daily(status)
         prod_daily = A.production_adherence_daily(A.planned_volume(inp.plan_entries, plan_day), A.closed_volume(log))
         reports = {
@@ -155,14 +160,19 @@ def run_daily_report(
             "production_adherence_total": A.production_adherence_total(prod_daily),
             "production_adherence_monthly": A.production_adherence_monthly(prod_daily),
         }
-        written = {"closure_log": sinks.day_partition_path(f"{out}/closure_log", "closed_on", plan_day)}
-        for portfolio, path in extract_paths.items():
-            written[f"extract_{sinks.portfolio_slug(portfolio)}"] = path
+        writes = {
+            f"extract_{sinks.portfolio_slug(p)}": (
+                lambda p=p: sinks.write_extracts(extracts, f"{out}/extracts/plan_day={day}", [p])[p]
+            )
+            for p in portfolios
+        }
         for name in _REPORTS:
-            written[name] = sinks.write_table(reports[name], f"{out}/{name}/plan_day={day}")
-        written["stock_on_date"] = sinks.write_table(
+            writes[name] = lambda name=name: sinks.write_table(reports[name], f"{out}/{name}/plan_day={day}")
+        writes["stock_on_date"] = lambda: sinks.write_table(
             ST.stock_on_date(inp.stock_cnd, stock_day), f"{out}/stock_on_date/plan_day={day}"
         )
+        written = {"closure_log": sinks.day_partition_path(f"{out}/closure_log", "closed_on", plan_day)}
+        written.update(_run_concurrently(writes, max_parallel_writes))
     finally:
         status.unpersist()
     counts = [
@@ -175,6 +185,13 @@ def run_daily_report(
     return manifest
 
 
+def _run_concurrently(writes: dict[str, Callable[[], str]], max_workers: int) -> dict[str, str]:
+    """Run independent write actions from a few threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def daily_report_run(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
     """The daily report written to a fresh output folder; returns its manifest of row counts."""
     return run_daily_report(spark, root, scratch_folder(spark, "daily_report"), plan_day)
