@@ -1,71 +1,30 @@
 """Connected groups of case folders linked through shared claim numbers.
 
-Cases and claims form a bipartite graph (one edge per distinct case-claim pair). Labels
-start as the case's own id and spread by minimum: each claim takes the smallest label of
-its cases, each case the smallest label of its claims, and a pointer-jumping step lets a
-case adopt the label of its label. Every round is two aggregations and two joins, never a
-list of case pairs, so a claim shared by a third of all cases is one aggregated row per
-task. Rounds stop when no label changes; lineage is cut with a checkpoint each round.
+Each claim links its cases to the smallest case that carries it: one edge per distinct
+case-claim pair, never a list of case pairs, so a claim shared by a third of all cases costs
+one row per case. :func:`component_roots` then finds the groups.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _edges(tables: list[DataFrame]) -> DataFrame:
-    parts = [
-        t.where(F.col("case_id").isNotNull() & F.col("claim_no").isNotNull()).select("case_id", "claim_no")
-        for t in tables
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
-def _nodes(tables: list[DataFrame]) -> DataFrame:
-    parts = [t.where(F.col("case_id").isNotNull()).select("case_id") for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+from plantrack.operators.components import component_roots
 
 
-def connected_case_groups(tables: list[DataFrame], max_rounds: int = 200) -> DataFrame:
+def connected_case_groups(tables: list[DataFrame]) -> DataFrame:
     """One row per case id: ``group_id`` = smallest case id of its group, ``group_size``."""
-    edges = _edges(tables).checkpoint()
-    labels = _nodes(tables).select("case_id", F.col("case_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        claim_label = (
-            edges.join(labels, "case_id").groupBy("claim_no").agg(F.min("label").alias("claim_label"))
-        )
-        via_claims = edges.join(claim_label, "claim_no").groupBy("case_id").agg(
-            F.min("claim_label").alias("via")
-        )
-        step = labels.join(via_claims, "case_id", "left").select(
-            "case_id", F.least("label", F.coalesce("via", "label")).alias("label")
-        )
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.case_id"), "left")
-            .select(
-                F.col("a.case_id").alias("case_id"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        settled = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "case_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .isEmpty()
-        )
-        labels = jumped
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("case_id", F.col("label").alias("group_id"), "group_size")
+    pairs = reduce(DataFrame.unionByName, [t.select("case_id", "claim_no") for t in tables])
+    pairs = pairs.where("case_id is not null").distinct()
+    first = pairs.where("claim_no is not null").groupBy("claim_no").agg(F.min("case_id").alias("first_case"))
+    roots = component_roots(pairs.join(first, "claim_no").select("case_id", "first_case"))
+    groups = (
+        pairs.select("case_id").distinct()
+        .join(roots, F.col("case_id") == F.col("node"), "left")
+        .select("case_id", F.coalesce("root", "case_id").alias("group_id"))
+    )
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("case_id", "group_id", "group_size")

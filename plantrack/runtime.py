@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back with the same schema: a short plan and real sizes.
+
+    Unlike ``checkpoint()``, the rows read back carry their true size, so loops that join
+    such tables do not multiply size estimates from round to round.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run created with :func:`scratch_folder`."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
