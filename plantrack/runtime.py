@@ -44,3 +44,12 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run created with :func:`scratch_folder`."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps whose DataFrames are no longer used.
+
+    Spark does so when the JVM collects garbage, by default every half hour; a job of several
+    large steps calls this between them to keep its use of disk low.
+    """
+    spark._jvm.System.gc()
