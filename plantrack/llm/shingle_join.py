@@ -3,11 +3,13 @@
 A set of shingles is hashed into a sketch of bits, each shingle flipping one bit. Two
 sketches then differ in at most as many bits as the sets differ in shingles. A similarity
 bounds that difference by the sets' sizes, so within a band of sizes a sketch is cut into
-more parts than two similar sets can differ in: at least one part must be equal. Documents
-meet on equal parts, and each pair that meets is verified on its exact sets.
+more parts than two similar sets can differ in: at least one part must be equal. Sketches are
+long and nearly empty, so a part is kept as the XOR of hashes of its set bits. Documents meet
+on equal parts, and pairs that meet are verified on their exact sets.
 
-Pairs are not enumerated within a group that meets on a part. Its members are first compared
-in a chain; only members that this leaves in different components are compared pair by pair.
+Pairs are not enumerated within a group that meets on a part. Each member is first compared
+with the one neighbour that it meets most often; only members that this leaves in different
+components are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -22,11 +24,11 @@ from pyspark.sql import functions as F
 
 from plantrack.llm.arrays import byte_table, mix, pieces, shingles, word_spans
 from plantrack.operators.components import component_roots
-from plantrack.runtime import remove_scratch, scratch_folder, written_table
+from plantrack.runtime import release_shuffles, remove_scratch, scratch_folder, written_table
 
 WORD_TABLE = byte_table(b"\x20\x09\x0a\x0b\x0c\x0d")
-#: One part in so many is spare, so that parts with hardly any bits need not be compared.
-SPARE = 16
+#: One part in so many is spare, so that parts with fewer bits than ``FEW`` need not be compared.
+SPARE, FEW = 8, 3
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -75,17 +77,26 @@ def sketch_parts(found: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets are similar here
         spare = int(differ[band]) // SPARE
         parts = int(differ[band]) + 1 + spare
-        place = ((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)) * np.uint64(64) + (found & np.uint64(63))
-        flips = np.bincount(place.astype(np.int64), minlength=64 * parts).astype(np.uint8) & 1
-        bits = np.packbits(flips).view(np.uint64)
+        place = ((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)  # in order, as ``found``
+        first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        bits, count = np.zeros(parts, np.uint64), np.zeros(parts, np.int64)
+        bits[place[first]] = np.bitwise_xor.reduceat(mix(found), first)
+        count[place[first]] = np.diff(np.append(first, len(found)))
         keyed = mix(bits ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
         # Equal parts are thin in both sets. With no more thin parts than spare ones, similar
         # sets also share a part that is not thin.
-        thin = np.bitwise_count(bits) < 2
+        thin = count < FEW
         keys.append(keyed[~thin] if thin.sum() <= spare else keyed)
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 
+def whole_sketch(found: np.ndarray) -> np.ndarray:
+    """The set's sketch in about as many bits as it has shingles (a power of two)."""
+    size = 64 << max(0, len(found) - 1 >> 6).bit_length()
+    flips = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1
+    return np.packbits(flips, bitorder="little").view(np.int64)
+
+
 def _list_array(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
     values = np.concatenate(arrays) if arrays else np.empty(0, np.int64)
@@ -95,15 +106,16 @@ def _list_array(arrays: list[np.ndarray]) -> pa.Array:
 def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
     def sketch(batches):
         for batch in batches:
-            sets, parts, ids = [], [], []
+            sets, parts, ids, bits = [], [], [], []
             for found in shingle_sets(batch.column(1), size):
                 sets.append(len(found))
                 ids.append(set_id(found))
                 parts.append(sketch_parts(found, percent))
-            columns = [batch.column(0), pa.array(sets, pa.int64()), pa.array(ids, pa.int64()), _list_array(parts)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_id", "parts"])
+                bits.append(whole_sketch(found))
+            columns = [batch.column(0), pa.array(sets, pa.int64()), pa.array(ids, pa.int64()), *map(_list_array, (bits, parts))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_id", "bits", "parts"])
 
-    return texts.mapInArrow(sketch, "id bigint, n_shingles bigint, set_id bigint, parts array<bigint>")
+    return texts.mapInArrow(sketch, "id bigint, n_shingles bigint, set_id bigint, bits array<bigint>, parts array<bigint>")
 
 
 def _exact_sets(texts: DataFrame, size: int) -> DataFrame:
@@ -116,11 +128,38 @@ def _exact_sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(sets, "set_id bigint, shingles array<bigint>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _folded(bits, other):
+    """A sketch at half its length, if the other one is that short."""
+    half = F.size(bits) / 2
+    left, right = F.slice(bits, 1, half.cast("int")), F.slice(bits, half.cast("int") + 1, half.cast("int"))
+    return F.when(F.size(bits) > F.size(other), F.zip_with(left, right, lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sketches do not differ in more bits than similar sets can."""
+    joined = pairs.join(sketches.toDF("a", "size_a", "of_a"), "a").join(sketches.toDF("b", "size_b", "of_b"), "b")
+    apart = F.zip_with(
+        _folded(F.col("of_a"), F.col("of_b")), _folded(F.col("of_b"), F.col("of_a")), lambda x, y: F.bit_count(x.bitwiseXOR(y))
+    )
+    differ = F.aggregate(apart, F.lit(0), lambda n, x: n + x)
+    return joined.where(differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, owners: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs ``(a, b)`` whose exact sets are similar."""
+    pairs = written_table(pairs, f"{folder}/pairs")
+    sets = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
+    ids = owners.join(sets, "set_id").select("id").distinct()
+    sets = written_table(_exact_sets(texts.join(ids, "id").select("id", "text"), size), f"{folder}/sets")
+    sets = sets.where("set_id is not null")
+    release_shuffles(pairs.sparkSession)
     joined = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     joined = joined.select("a", "b", F.size("of_a") + F.size("of_b"), F.size(F.array_intersect("of_a", "of_b")))
-    return joined.toDF("a", "b", "both", "same").where(f"100 * same >= {percent} * (both - same)").select("a", "b")
+    similar = joined.toDF("a", "b", "both", "same").where(f"100 * same >= {percent} * (both - same)")
+    similar = written_table(similar.select("a", "b"), f"{folder}/similar")
+    remove_scratch(pairs.sparkSession, f"{folder}/sets")
+    release_shuffles(pairs.sparkSession)
+    return similar
 
 
 def similar_text_groups(
@@ -139,7 +178,7 @@ def similar_text_groups(
     folder = scratch_folder(spark, "shingle-join")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = written_table(_sketches(texts, shingle_words, percent), f"{folder}/sketches")
-    slim = written_table(sketches.select("id", "n_shingles", "set_id"), f"{folder}/documents")
+    slim = written_table(sketches.select("id", "n_shingles", "set_id", "bits"), f"{folder}/documents")
 
     same_part = Window.partitionBy("part")
     met = (
@@ -155,15 +194,17 @@ def similar_text_groups(
     )
     met = written_table(met, f"{folder}/met")
     remove_scratch(spark, f"{folder}/sketches")
+    release_shuffles(spark)
 
-    owners = (
-        slim.join(met.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("id").alias("id"))
+    owners = written_table(
+        slim.join(met.select("set_id").distinct(), "set_id")
+        .groupBy("set_id").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits")),
+        f"{folder}/owners",
     )
-    needed = texts.join(owners.select("id").distinct(), "id").select("id", "text")
-    sets = written_table(_exact_sets(needed, shingle_words), f"{folder}/sets").where("set_id is not null")
-
-    chain = met.where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = written_table(_similar(chain, sets, percent), f"{folder}/chain")
+    wholes = owners.select("set_id", "size", "bits")
+    neighbours = met.where("before is not null").groupBy(F.col("set_id").alias("b"), F.col("before").alias("a")).count()
+    chain = neighbours.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
+    links = _similar(_possible(chain, wholes, percent), texts, owners, shingle_words, percent, f"{folder}/first")
     roots = component_roots(links)
 
     placed = (
@@ -181,7 +222,8 @@ def similar_text_groups(
         .distinct()
         .join(chain, ["a", "b"], "left_anti")
     )
-    roots = component_roots(links.union(_similar(rest, sets, percent)))
+    rest = _similar(_possible(rest, wholes, percent), texts, owners, shingle_words, percent, f"{folder}/rest")
+    roots = component_roots(links.union(rest))
 
     grouped = slim.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "id", "n_shingles", F.coalesce("root", "set_id").alias("root")
