@@ -13,19 +13,23 @@ numbers at a later offset, and the refined numbers serve the next, longer step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantrack.llm.arrays import BASE_INVERSE, mix, pieces, powers, prefix_sums, span_hashes
+from plantrack.llm.arrays import BASE_INVERSE, mix, pieces, powers, prefix_sums
 from plantrack.runtime import release_shuffles, remove_scratch, scratch_folder, written_table
 
 LENGTH, GRAM = 50, 16
 #: Strings that one run starts at most; a run's repeats are the bits of one number.
 RUN = 32
 CHUNK_BYTES = 1 << 20
+#: Buckets are refined in so many groups, one after the other, to need less room on disk.
+GROUPS = 4
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,11 +43,11 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(buckets, first starts, end starts, texts, sums)`` of the runs of a piece."""
+    """``(buckets, first starts, end starts, texts)`` of the runs of a piece."""
     sums = prefix_sums(data)
     count = len(data) - LENGTH + 1
     if count < 1:
-        return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3, sums
+        return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
     grams = mix((sums[GRAM:] - sums[:-GRAM]) * powers(BASE_INVERSE, len(sums))[: len(sums) - GRAM])
     bucket = _lowest(grams, LENGTH - GRAM + 1)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:count]
@@ -56,7 +60,7 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     parts = -(-(end - first) // RUN)
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     first, last = np.repeat(first, parts) + part * RUN, np.repeat(end, parts)
-    return bucket[first], first, np.minimum(first + RUN, last), text[first], sums
+    return bucket[first], first, np.minimum(first + RUN, last), text[first]
 
 
 def _buckets(docs: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def _buckets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, _, data, offsets in pieces(batch.column(1)):
-                bucket, _, _, text, _ = _runs(data, offsets)
+                bucket, _, _, text = _runs(data, offsets)
                 fresh = np.ones(len(text), bool)
                 fresh[1:] = (bucket[1:] != bucket[:-1]) | (text[1:] != text[:-1])
                 columns = [pa.array(bucket[fresh].view(np.int64)), pa.array(ids[text[fresh] + row])]
@@ -84,7 +88,7 @@ def _shared_runs(docs: DataFrame) -> DataFrame:
             wanted, ends = batch.column(3).flatten().to_numpy().view(np.uint64), batch.column(3).offsets.to_numpy()
             ends = ends - ends[0]
             for row, _, data, offsets in pieces(batch.column(2)):
-                bucket, first, end, text, sums = _runs(data, offsets)
+                bucket, first, end, text = _runs(data, offsets)
                 cuts = np.searchsorted(text, np.arange(len(offsets)))
                 shared = np.zeros(len(text), bool)
                 for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]), row):
@@ -95,14 +99,13 @@ def _shared_runs(docs: DataFrame) -> DataFrame:
                 ends_of = pa.py_buffer(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(bucket.view(np.int64)),
-                    pa.array(span_hashes(sums, first, first + size).view(np.int64)),
                     pa.array(ids[text + row]),
                     pa.array(versions[text + row]),
                     pa.array((first - offsets[text]).astype(np.int64)),
                     pa.Array.from_buffers(pa.binary(), len(size), [None, ends_of, pa.py_buffer(data[where])]),
-                ], ["bucket", "run", "id", "version", "start", "bytes"])
+                ], ["bucket", "id", "version", "start", "bytes"])
 
-    schema = "bucket bigint, run bigint, id bigint, version bigint, start bigint, bytes binary"
+    schema = "bucket bigint, id bigint, version bigint, start bigint, bytes binary"
     return docs.mapInArrow(cut, schema)
 
 
@@ -225,23 +228,31 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     runs = written_table(
         _shared_runs(named.join(shared, "id").select("id", "version", "text", "buckets")), f"{folder}/runs"
     )
+    remove_scratch(spark, f"{folder}/buckets")
     release_shuffles(spark)
 
-    distinct = runs.groupBy("bucket", "run").agg(F.min("id").alias("owner"), F.min("bytes").alias("bytes"))
-    refined = written_table(_refine(distinct.select("bucket", "run", "owner", "bytes")), f"{folder}/refined")
-    release_shuffles(spark)
-
-    whole = F.expr(f"shiftrightunsigned({(1 << RUN) - 1}L, {RUN + LENGTH - 1} - size)")
+    marks = []
+    for group in range(GROUPS):
+        some = runs.where(F.pmod("bucket", F.lit(GROUPS)) == group).withColumn("run", F.xxhash64("bytes"))
+        distinct = some.groupBy("bucket", "run").agg(F.min("id").alias("owner"), F.min("bytes").alias("bytes"))
+        refined = written_table(_refine(distinct.select("bucket", "run", "owner", "bytes")), f"{folder}/refined-{group}")
+        whole = F.expr(f"shiftrightunsigned({(1 << RUN) - 1}L, {RUN + LENGTH - 1} - size)")
+        marked = (
+            some.select("run", "id", "version", "start", F.length("bytes").alias("size")).join(refined, "run")
+            .select("id", "version", "start", F.when(F.col("owner") < F.col("id"), whole).otherwise(F.col("marks")).alias("marks"))
+            .where("marks != 0")
+        )
+        marks.append(written_table(marked, f"{folder}/marks-{group}"))
+        remove_scratch(spark, f"{folder}/refined-{group}")
+        release_shuffles(spark)
+    remove_scratch(spark, f"{folder}/runs")
     marks = (
-        runs.select("run", "id", "version", "start", F.length("bytes").alias("size"))
-        .join(refined, "run")
-        .select("id", "version", "start", F.when(F.col("owner") < F.col("id"), whole).otherwise(F.col("marks")).alias("marks"))
-        .where("marks != 0")
+        reduce(DataFrame.unionAll, marks)
         .groupBy("id", "version").agg(F.collect_list(F.struct("start", "marks")).alias("marks"))
     )
     marks = written_table(marks, f"{folder}/marks")
-    for name in ("buckets", "runs", "refined"):
-        remove_scratch(spark, f"{folder}/{name}")
+    for group in range(GROUPS):
+        remove_scratch(spark, f"{folder}/marks-{group}")
     release_shuffles(spark)
     return _cut(versioned.join(marks, ["id", "version"], "left").select("id", "text", "marks")).withColumnRenamed(
         "id", id_col
