@@ -36,7 +36,7 @@ def written_table(df: DataFrame, path: str) -> DataFrame:
     Unlike ``checkpoint()``, the rows read back carry their true size, so loops that join
     such tables do not multiply size estimates from round to round.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
