@@ -109,42 +109,54 @@ def _shared_runs(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, schema)
 
 
-def refined_buckets(data: np.ndarray, length: int) -> np.ndarray:
-    """For each position a number of the string of ``length`` bytes that starts there.
+def refined_buckets(data: np.ndarray, length: int, wanted: np.ndarray) -> np.ndarray:
+    """For each ``wanted`` position a number of the string of ``length`` bytes that starts there.
 
-    Equal strings get equal numbers, in sorted order. Strings run on past the end as zeros.
+    Equal strings get equal numbers. Buckets of 8-byte grams are refined by sorting on the
+    bucket at a later offset. Each step numbers only positions that a later step looks at.
+    Strings run on past the end as zeros; ``length`` is at least 8.
     """
-    bucket, depth = data.astype(np.int64) + 1, 1
+    padded = np.append(data, np.zeros(length, np.uint8)).astype(np.int64)
+    steps, depth = [], 8
     while depth < length:
-        step = min(depth, length - depth)
-        later = np.zeros(len(bucket), np.int64)
-        later[: len(bucket) - step] = bucket[step:]
-        key = bucket * (int(bucket.max(initial=0)) + 1) + later
-        order = np.argsort(key)
-        fresh = np.ones(len(key), np.int64)
-        fresh[1:] = np.diff(key[order]) != 0
-        bucket[order] = np.cumsum(fresh)
-        depth += step
-    return bucket
+        steps.append(min(depth, length - depth))
+        depth += steps[-1]
+    needed = [np.zeros(len(padded), bool)]
+    needed[0][wanted] = True
+    for step in reversed(steps):
+        needed.append(needed[-1].copy())
+        needed[-1][step:] |= needed[-2][:-step]
+    needed.reverse()
+
+    bucket = np.zeros(len(padded), np.int64)
+    for k in range(8):
+        bucket[: len(padded) - k] |= padded[k:] << (8 * k)
+    for step, here in zip([0, *steps], needed):
+        at = np.flatnonzero(here)
+        key = bucket[at] * np.int64(len(padded) + 1) + bucket[np.minimum(at + step, len(padded) - 1)] if step else bucket[at]
+        bucket[at] = np.unique(key, return_inverse=True)[1]
+    return bucket[wanted]
 
 
 def _repeats(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
     """For each run, the strings in it that a smaller document of its bucket also holds."""
     table = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
     bucket, run, owner = (table.column(k).to_numpy() for k in range(3))
-    ((_, _, data, offsets),) = pieces(table.column(3), 1 << 62)
-    size = np.diff(offsets) - LENGTH + 1
-    row = np.repeat(np.arange(len(size)), size)
-    bit = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    string = refined_buckets(data, LENGTH)[offsets[row] + bit]
-    order = np.lexsort((owner[row], string, bucket[row]))
-    row, bit, string = row[order], bit[order], string[order]
-    fresh = np.ones(len(row), bool)
-    fresh[1:] = (string[1:] != string[:-1]) | (bucket[row[1:]] != bucket[row[:-1]])
-    least = owner[row[np.flatnonzero(fresh)]][np.cumsum(fresh) - 1]
-    again = least < owner[row]
-    marks = np.zeros(len(size), np.int64)
-    np.bitwise_or.at(marks, row[again], np.int64(1) << bit[again])
+    marks = np.zeros(len(run), np.int64)
+    alone = np.ones(len(run) + 1, bool)
+    alone[1:-1] = bucket[1:] != bucket[:-1]
+    shared = np.flatnonzero(~(alone[1:] & alone[:-1]))  # a bucket with one run has nothing to compare
+    if len(shared):
+        ((_, _, data, offsets),) = pieces(table.column(3).take(pa.array(shared)), 1 << 62)
+        size = np.diff(offsets) - LENGTH + 1
+        row = np.repeat(np.arange(len(size)), size)
+        bit = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        string = refined_buckets(data, LENGTH, offsets[row] + bit)
+        row = shared[row]
+        least = np.full(string.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, string, owner[row])
+        again = least[string] < owner[row]
+        np.bitwise_or.at(marks, row[again], np.int64(1) << bit[again])
     return pa.RecordBatch.from_arrays([pa.array(run), pa.array(owner), pa.array(marks)], ["run", "owner", "marks"])
 
 

@@ -7,9 +7,10 @@ more parts than two similar sets can differ in: at least one part must be equal.
 long and nearly empty, so a part is kept as the XOR of hashes of its set bits. Documents meet
 on equal parts, and pairs that meet are verified on their exact sets.
 
-Pairs are not enumerated within a group that meets on a part. Each member is first compared
-with the one neighbour that it meets most often; only members that this leaves in different
-components are compared pair by pair.
+Pairs are not enumerated within a group that meets on a part. Its members are first compared
+with the most central one, whose own parts are shared most widely: the text that others were
+copied from, as a rule. Only members that this leaves in different components are compared
+pair by pair.
 """
 
 from __future__ import annotations
@@ -135,14 +136,13 @@ def _folded(bits, other):
     return F.when(F.size(bits) > F.size(other), F.zip_with(left, right, lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
 
 
-def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sketches do not differ in more bits than similar sets can."""
-    joined = pairs.join(sketches.toDF("a", "size_a", "of_a"), "a").join(sketches.toDF("b", "size_b", "of_b"), "b")
+def _possible(percent: int):
+    """Whether two sketches differ in no more bits than those of similar sets can."""
     apart = F.zip_with(
-        _folded(F.col("of_a"), F.col("of_b")), _folded(F.col("of_b"), F.col("of_a")), lambda x, y: F.bit_count(x.bitwiseXOR(y))
+        _folded(F.col("bits_a"), F.col("bits_b")), _folded(F.col("bits_b"), F.col("bits_a")), lambda x, y: F.bit_count(x.bitwiseXOR(y))
     )
     differ = F.aggregate(apart, F.lit(0), lambda n, x: n + x)
-    return joined.where(differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
+    return differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, owners: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
@@ -188,9 +188,10 @@ def similar_text_groups(
             "before": F.lag("set_id").over(same_part.orderBy("set_id")),
             "least": F.min("set_id").over(same_part),
             "most": F.max("set_id").over(same_part),
+            "members": F.count(F.lit(1)).over(same_part),
         })
         .where("least < most and (before is null or before < set_id)")
-        .select("part", "set_id", "before")
+        .select("part", "set_id", "members")
     )
     met = written_table(met, f"{folder}/met")
     remove_scratch(spark, f"{folder}/sketches")
@@ -202,9 +203,16 @@ def similar_text_groups(
         f"{folder}/owners",
     )
     wholes = owners.select("set_id", "size", "bits")
-    neighbours = met.where("before is not null").groupBy(F.col("set_id").alias("b"), F.col("before").alias("a")).count()
-    chain = neighbours.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
-    links = _similar(_possible(chain, wholes, percent), texts, owners, shingle_words, percent, f"{folder}/first")
+    named = lambda table, end: table.select(*(F.col(c).alias(f"{c}_{end}") for c in ("set_id", "size", "bits")))
+    pair = (F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
+    central = met.groupBy("set_id").agg(F.sum("members").alias("shared"))
+    centres = met.join(central, "set_id").groupBy("part").agg(F.max_by("set_id", F.struct("shared", "set_id")).alias("set_id_b"))
+    first = (
+        met.select("part", F.col("set_id").alias("set_id_a")).join(centres, "part").where("set_id_a != set_id_b")
+        .select("set_id_a", "set_id_b").distinct()
+        .join(named(wholes, "a"), "set_id_a").join(named(wholes, "b"), "set_id_b").where(_possible(percent)).select(*pair)
+    )
+    links = _similar(first, texts, owners, shingle_words, percent, f"{folder}/first")
     roots = component_roots(links)
 
     placed = (
@@ -212,17 +220,14 @@ def similar_text_groups(
         .select("part", "set_id", F.coalesce("root", "set_id").alias("root"))
     )
     apart = placed.groupBy("part").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    placed = written_table(placed.join(apart, "part"), f"{folder}/apart")
-    others = placed.where("root > least").select("part", F.col("set_id").alias("b"), F.col("root").alias("root_b"))
-    rest = (
-        placed.select("part", F.col("set_id").alias("a"), "root")
-        .join(others, "part")
-        .where("root < root_b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(chain, ["a", "b"], "left_anti")
-    )
-    rest = _similar(_possible(rest, wholes, percent), texts, owners, shingle_words, percent, f"{folder}/rest")
+    placed = written_table(placed.join(apart, "part").join(wholes, "set_id"), f"{folder}/apart")
+    release_shuffles(spark)
+    one, other = (placed.select("part", "least", *(F.col(c).alias(f"{c}_{end}") for c in ("root", "set_id", "size", "bits"))) for end in "ab")
+    # The larger root of a pair is not its part's least one, so groups of one component drop out.
+    other = other.where("root_b > least")
+    met_again = (F.col("one.part") == F.col("other.part")) & F.expr("root_a < root_b") & _possible(percent)
+    rest = one.alias("one").join(other.alias("other"), met_again).select(*pair).distinct()
+    rest = _similar(rest, texts, owners, shingle_words, percent, f"{folder}/rest")
     roots = component_roots(links.union(rest))
 
     grouped = slim.join(roots, F.col("set_id") == F.col("node"), "left").select(

@@ -52,8 +52,9 @@ def test_no_documents(spark):
     assert cut_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
-def test_refined_buckets_number_strings_in_order():
-    data = np.random.default_rng(0).integers(97, 99, 400).astype(np.uint8)
-    got = refined_buckets(data, 7)
-    strings = [data[i : i + 7].tobytes().ljust(7, b"\0") for i in range(400)]
-    assert got.tolist() == [sorted(set(strings)).index(s) + 1 for s in strings]
+def test_refined_buckets_tell_strings_apart():
+    data = np.random.default_rng(0).integers(97, 99, 3000).astype(np.uint8)
+    wanted = np.arange(0, 2900, 3)
+    got = refined_buckets(data, 13, wanted).tolist()
+    strings = [data[i : i + 13].tobytes() for i in wanted]
+    assert len(set(zip(got, strings))) == len(set(got)) == len(set(strings)) < len(strings)
