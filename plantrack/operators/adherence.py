@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantrack.functions import day_lit, drop_null_keys, map_exact, month_label, percent, percent_label
-from plantrack.operators.closures import CLOSURE_LOG_CTE
+from plantrack.operators.closures import CLOSURE_LOG_CTE, copies
 from plantrack.operators.reconcile import (
     NORMALIZED_CTE,
     STATUS_DAY_CTES,
@@ -93,9 +93,9 @@ def closed_volume(closure_log: DataFrame) -> DataFrame:
         map_exact("portfolio", PORTFOLIO_MAP).alias("portfolio"),
         F.col("stage").alias("phase"),
         F.col("closed_on").alias("plan_date"),
-        "case_id",
+        F.when(F.col("case_id").isNotNull(), copies(closure_log)).otherwise(0).alias("copies"),
     )
-    return drop_null_keys(rows, _DAY_KEYS).groupBy(*_DAY_KEYS).agg(F.count("case_id").alias("closed"))
+    return drop_null_keys(rows, _DAY_KEYS).groupBy(*_DAY_KEYS).agg(F.sum("copies").alias("closed"))
 
 
 def production_adherence_daily(planned: DataFrame, closed: DataFrame, match_counts: bool = True) -> DataFrame:

@@ -1,7 +1,8 @@
 """Analytics over the closure history: who closes, how fast, how much, and what was unplanned.
 
 Inputs are the closures of every plan day (``closures.detect_closures_all_days``) or the
-whole closure log (``closures.closure_log_all_days``), computed in one distributed pass.
+whole closure log (``closures.closure_log_all_days``), computed in one distributed pass. A row
+with ``copies`` counts that often; without that column, once.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantrack.functions import is_exactly, map_exact
-from plantrack.operators.closures import ALL_CLOSURES_CTE, CLOSURE_HISTORY_CTE
+from plantrack.operators.closures import ALL_CLOSURES_CTE, CLOSURE_HISTORY_CTE, COPIES_PER_STEP, copies
 from plantrack.schemas import CLOSURE_COLUMNS, PORTFOLIO_MAP, REQUEST_PHASE
 
 
@@ -21,7 +22,7 @@ def _mapped(closures: DataFrame) -> DataFrame:
 def closures_by_owner_daily(closure_log: DataFrame) -> DataFrame:
     """Closure-log rows and distinct cases per day, owner (exact text) and stage."""
     return closure_log.groupBy("closed_on", "owner_alloc", "stage").agg(
-        F.count(F.lit(1)).alias("closures"), F.countDistinct("case_id").alias("cases")
+        F.sum(copies(closure_log)).alias("closures"), F.countDistinct("case_id").alias("cases")
     )
 
 
@@ -30,7 +31,7 @@ def closures_cumulative_by_year(closures: DataFrame) -> DataFrame:
 
     The running sum runs over the per-day counts, one row per portfolio and day.
     """
-    per_day = _mapped(closures).groupBy("portfolio", "closed_on").agg(F.count(F.lit(1)).alias("closures"))
+    per_day = _mapped(closures).groupBy("portfolio", "closed_on").agg(F.sum(copies(closures)).alias("closures"))
     w = (
         Window.partitionBy("portfolio", F.year("closed_on"))
         .orderBy("closed_on")
@@ -49,27 +50,28 @@ def time_to_close(closures: DataFrame) -> DataFrame:
     """Days from entry to request closure per mapped portfolio and closure month."""
     rows = _days_to_close(closures)
     return rows.groupBy("portfolio", F.year("closed_on").alias("year"), F.month("closed_on").alias("month")).agg(
-        F.count(F.lit(1)).alias("closures"),
-        F.avg("days").alias("avg_days"),
+        F.sum(copies(closures)).alias("closures"),
+        (F.sum(F.col("days") * copies(closures)) / F.sum(copies(closures))).alias("avg_days"),
         F.min("days").cast("int").alias("min_days"),
         F.max("days").cast("int").alias("max_days"),
     )
 
 
-def time_to_close_quantiles_approx(closures: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of days to close per mapped portfolio.
+def time_to_close_quantiles_approx(closures: DataFrame) -> DataFrame:
+    """Median and 90th percentile of days to close per mapped portfolio, as values that occur.
 
-    ``percentile_approx`` keeps a bounded sketch per group and merges sketches across tasks;
-    its rank error is at most n / accuracy, and every answer is a value of the group.
+    Closures are first counted per portfolio and number of days; the ranks are running sums
+    over those few rows.
     """
-    rows = _days_to_close(closures)
-    q = F.percentile_approx("days", [0.5, 0.9], accuracy)
-    out = rows.groupBy("portfolio").agg(F.count(F.lit(1)).alias("closures"), q.alias("_q"))
-    return out.select(
-        "portfolio",
-        "closures",
-        F.col("_q")[0].cast("int").alias("p50_days"),
-        F.col("_q")[1].cast("int").alias("p90_days"),
+    per_days = _days_to_close(closures).groupBy("portfolio", "days").agg(F.sum(copies(closures)).alias("_n"))
+    whole = Window.partitionBy("portfolio")
+    ranked = per_days.withColumns({
+        "_rank": F.sum("_n").over(whole.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_all": F.sum("_n").over(whole),
+    })
+    reached = lambda q: F.min(F.when(F.col("_rank") >= F.col("_all") * q, F.col("days"))).cast("int")
+    return ranked.groupBy("portfolio").agg(
+        F.sum("_n").alias("closures"), reached(0.5).alias("p50_days"), reached(0.9).alias("p90_days")
     )
 
 
@@ -90,7 +92,7 @@ def unplanned_closures(closures: DataFrame, plan: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_hit", F.lit(1))
     )
-    rows = _mapped(closures).select("closed_on", "portfolio", "case_id", "entered_at")
+    rows = _mapped(closures).select("closed_on", "portfolio", "case_id", "entered_at", copies(closures).alias("copies"))
     joined = rows.join(
         planned_keys,
         (F.col("case_id") == F.col("_k_case"))
@@ -99,7 +101,8 @@ def unplanned_closures(closures: DataFrame, plan: DataFrame) -> DataFrame:
         "left",
     )
     out = joined.groupBy("closed_on", "portfolio").agg(
-        F.count(F.lit(1)).alias("closures"), F.count("_hit").alias("planned")
+        F.sum("copies").alias("closures"),
+        F.sum(F.when(F.col("_hit").isNotNull(), F.col("copies")).otherwise(0)).alias("planned"),
     )
     return out.withColumn("unplanned", F.col("closures") - F.col("planned"))
 
@@ -109,16 +112,19 @@ def closure_audit_sample(closures: DataFrame, fraction: float = 0.01, seed: int
 
     The draw for a row is a hash of the seed, the row's values and its copy number among
     identical rows, so it does not depend on partitioning or task order, and repeats are
-    drawn separately. Identical rows are first counted (one shuffle), then re-expanded.
+    drawn separately. Identical rows are first counted (one shuffle); only drawn copies
+    become rows again.
     """
-    rows = _mapped(closures).select(*CLOSURE_COLUMNS)
-    counted = rows.groupBy(*CLOSURE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in CLOSURE_COLUMNS], F.col("_copy"))
-    # Map the 64-bit hash to [0, 1): take its low 53 bits as a fraction.
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    return copies.where(u < F.lit(fraction)).select(*CLOSURE_COLUMNS)
+    counted = _mapped(closures).groupBy(*CLOSURE_COLUMNS).agg(F.sum(copies(closures)).alias("_n"))
+    steps = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), F.col("_n"), F.lit(COPIES_PER_STEP))))
+
+    def drawn(copy):
+        h = F.xxhash64(F.lit(seed), *[F.col(c) for c in CLOSURE_COLUMNS], copy)
+        # Map the 64-bit hash to [0, 1): take its low 53 bits as a fraction.
+        return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53) < F.lit(fraction)
 
+    numbers = F.sequence(F.col("_from"), F.least(F.col("_from") + (COPIES_PER_STEP - 1), F.col("_n")))
+    return steps.withColumn("_copy", F.explode(F.filter(numbers, drawn))).select(*CLOSURE_COLUMNS)
 
 
 def owner_closure_share_monthly(closures: DataFrame) -> DataFrame:
@@ -136,7 +142,7 @@ def owner_closure_share_monthly(closures: DataFrame) -> DataFrame:
             F.month("closed_on").alias("month"),
             F.col("owner_alloc").alias("owner"),
         )
-        .agg(F.count(F.lit(1)).alias("closures"))
+        .agg(F.sum(copies(closures)).alias("closures"))
     )
     totals = per_owner.groupBy(
         F.col("portfolio").alias("_t_portfolio"), F.col("year").alias("_t_year"), F.col("month").alias("_t_month")
@@ -173,7 +179,7 @@ def followup_after_closure_lag(closures: DataFrame, follow_ups: DataFrame) -> Da
         _mapped(closures)
         .where(F.col("case_id").isNotNull())
         .groupBy("case_id", F.col("closed_on").alias("day"), "portfolio")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(copies(closures)).alias("_n"))
         .withColumn("_fu_day", F.lit(None).cast("date"))
     )
     contacted = (

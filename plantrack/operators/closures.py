@@ -7,15 +7,16 @@ closure row, so repeated lines multiply closures exactly as a left join and filt
 
 The pair join is never materialised. The next-day export is first aggregated per key into
 two counts (lines, non-request lines), so the join's right side holds one row per key, and
-each closure row is emitted ``multiplicity`` times. A key held by a third of all lines thus
-costs one aggregated row on the right, and AQE may split its left side across tasks.
+AQE may split a hot key's left side across tasks. With ``counted=True`` a closed line stays one
+row whose ``copies`` says how many closure rows it stands for, which is all that counts, sums
+and key matches need. Only the log itself is written out row by row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantrack.functions import as_date, day_lit, is_exactly, null_safe_on
@@ -27,6 +28,9 @@ from plantrack.schemas import (
     SNAPSHOT_KEY,
 )
 
+#: Closure rows that one step of the expansion makes of a line at most.
+COPIES_PER_STEP = 1000
+
 _PREV_ATTRS = ("portfolio", "request_type", "phase", "team", "due_at", "owner")
 
 
@@ -51,9 +55,10 @@ def _next_day_counts(curr: DataFrame) -> DataFrame:
 
 
 def _closures_between(prev: DataFrame, curr: DataFrame) -> DataFrame:
-    """Closure rows from ``prev`` lines (with ``plan_day``) against ``curr`` lines of plan_day + 1.
+    """Closed ``prev`` lines (with ``plan_day``) against ``curr`` lines of plan_day + 1.
 
-    ``curr`` carries ``plan_day`` = its export day minus one. Output has CLOSURE_COLUMNS.
+    ``curr`` carries ``plan_day`` = its export day minus one. Output has CLOSURE_COLUMNS and
+    ``copies``, the number of closure rows that the line stands for.
     """
     requests = prev.where(is_exactly("phase", REQUEST_PHASE)).select(
         "plan_day", *SNAPSHOT_KEY, *_PREV_ATTRS
@@ -70,10 +75,7 @@ def _closures_between(prev: DataFrame, curr: DataFrame) -> DataFrame:
     )
     joined = requests.join(right, cond, "left")
     multiplicity = F.when(F.col("_next_lines").isNull(), F.lit(1)).otherwise(F.col("_next_other"))
-    kept = joined.withColumn("_mult", multiplicity.cast("int")).where(F.col("_mult") > 0)
-    # One output row per kept pair; most lines have multiplicity 1.
-    repeated = kept.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_mult"))))
-    return repeated.select(
+    return joined.withColumn("copies", multiplicity.cast("bigint")).where(F.col("copies") > 0).select(
         "case_id",
         "portfolio",
         "request_type",
@@ -84,10 +86,23 @@ def _closures_between(prev: DataFrame, curr: DataFrame) -> DataFrame:
         F.col("owner").alias("owner_alloc"),
         F.lit(REQUEST_PHASE).alias("stage"),
         F.col("plan_day").alias("closed_on"),
+        "copies",
     )
 
 
-def detect_closures(snapshots: DataFrame, plan_day: str | dt.date) -> DataFrame:
+def _row_by_row(counted: DataFrame) -> DataFrame:
+    """Each row ``copies`` times, in steps of a bounded size."""
+    steps = counted.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_STEP))))
+    in_step = F.least(F.col("copies") - F.col("_from"), F.lit(COPIES_PER_STEP)).cast("int")
+    return steps.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_step))).drop("_from", "_copy", "copies")
+
+
+def copies(closures: DataFrame) -> Column:
+    """How many closure rows each row stands for: its ``copies``, or 1 in a table without them."""
+    return F.col("copies") if "copies" in closures.columns else F.lit(1).cast("bigint")
+
+
+def detect_closures(snapshots: DataFrame, plan_day: str | dt.date, counted: bool = False) -> DataFrame:
     """Requests closed on ``plan_day``: export ``plan_day`` compared with export ``plan_day + 1``.
 
     Both filters on ``snapshot_date`` reach the Parquet scan (or prune date partitions).
@@ -100,10 +115,11 @@ def detect_closures(snapshots: DataFrame, plan_day: str | dt.date) -> DataFrame:
         .select(*SNAPSHOT_KEY, "phase")
         .withColumn("plan_day", day_lit(day))
     )
-    return _closures_between(prev, curr)
+    closed = _closures_between(prev, curr)
+    return closed if counted else _row_by_row(closed)
 
 
-def detect_closures_all_days(snapshots: DataFrame) -> DataFrame:
+def detect_closures_all_days(snapshots: DataFrame, counted: bool = False) -> DataFrame:
     """Closures of every plan day the snapshots cover, in one distributed pass.
 
     The export day is part of the join key (prev day P against next-day rows shifted back to
@@ -114,7 +130,8 @@ def detect_closures_all_days(snapshots: DataFrame) -> DataFrame:
         "plan_day", F.col("snapshot_date")
     )
     curr = snapshots.select(*SNAPSHOT_KEY, "phase", F.date_sub("snapshot_date", 1).alias("plan_day"))
-    return _closures_between(prev, curr)
+    closed = _closures_between(prev, curr)
+    return closed if counted else _row_by_row(closed)
 
 
 def _follow_up_rows(follow_ups: DataFrame) -> DataFrame:
@@ -144,25 +161,34 @@ def _with_log_columns(closures: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("channel"),
         F.lit(None).cast("timestamp_ntz").alias("next_contact_at"),
         F.lit(None).cast("string").alias("note"),
+        "copies",
     )
 
 
-def closure_log_for_day(snapshots: DataFrame, follow_ups: DataFrame, plan_day: str | dt.date) -> DataFrame:
+def _log(closures: DataFrame, follow_ups: DataFrame, counted: bool) -> DataFrame:
+    if counted:
+        rows = _follow_up_rows(follow_ups).withColumn("copies", F.lit(1).cast("bigint"))
+        return _with_log_columns(closures).unionByName(rows).select(*CLOSURE_LOG_COLUMNS, "copies")
+    closures = _row_by_row(_with_log_columns(closures))
+    return closures.unionByName(_follow_up_rows(follow_ups)).select(*CLOSURE_LOG_COLUMNS)
+
+
+def closure_log_for_day(
+    snapshots: DataFrame, follow_ups: DataFrame, plan_day: str | dt.date, counted: bool = False
+) -> DataFrame:
     """The day's closure log: detected closures plus every follow-up row of that day, unfiltered."""
-    closures = _with_log_columns(detect_closures(snapshots, plan_day))
-    fups = _follow_up_rows(follow_ups.where(F.col("followup_day") == day_lit(plan_day)))
-    return closures.unionByName(fups).select(*CLOSURE_LOG_COLUMNS)
+    fups = follow_ups.where(F.col("followup_day") == day_lit(plan_day))
+    return _log(detect_closures(snapshots, plan_day, counted=True), fups, counted)
 
 
-def closure_log_all_days(snapshots: DataFrame, follow_ups: DataFrame) -> DataFrame:
+def closure_log_all_days(snapshots: DataFrame, follow_ups: DataFrame, counted: bool = False) -> DataFrame:
     """The closure log of every plan day the snapshots cover, as one lazy DataFrame.
 
     Follow-ups of days that are not plan days are left out, as no daily run covers them.
     """
-    closures = _with_log_columns(detect_closures_all_days(snapshots))
     days = F.broadcast(plan_days(snapshots))
     fups = follow_ups.join(days, follow_ups["followup_day"] == days["plan_day"], "left_semi")
-    return closures.unionByName(_follow_up_rows(fups)).select(*CLOSURE_LOG_COLUMNS)
+    return _log(detect_closures_all_days(snapshots, counted=True), fups, counted)
 
 
 _CLOSURE_SELECT = """

@@ -168,7 +168,7 @@ def _request_closures(spark: SparkSession, root: str, closure_table: str | None)
     """Detected request closures of every plan day: from a maintained closure-log table when
     given (its request-stage rows), else derived from the snapshots."""
     if closure_table is None:
-        return C.detect_closures_all_days(_snapshots(spark, root))
+        return C.detect_closures_all_days(_snapshots(spark, root), counted=True)
     log = read_closure_log(spark, closure_table, CLOSURE_LOG_SCHEMA)
     return log.where(F.col("stage") == F.lit(REQUEST_PHASE)).select(*CLOSURE_COLUMNS)
 
@@ -178,7 +178,7 @@ def closures_by_owner_daily(spark: SparkSession, root: str, closure_table: str |
     if closure_table is not None:
         return CA.closures_by_owner_daily(read_closure_log(spark, closure_table, CLOSURE_LOG_SCHEMA))
     inp = load_inputs(spark, root)
-    return CA.closures_by_owner_daily(C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups))
+    return CA.closures_by_owner_daily(C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups, counted=True))
 
 
 def closures_cumulative_by_year(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
@@ -192,7 +192,7 @@ def time_to_close(spark: SparkSession, root: str, closure_table: str | None = No
 
 
 def time_to_close_quantiles_approx(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
-    """Approximate median and 90th percentile of days to close per mapped portfolio."""
+    """Median and 90th percentile of days to close per mapped portfolio."""
     return CA.time_to_close_quantiles_approx(_request_closures(spark, root, closure_table))
 
 
@@ -230,10 +230,10 @@ def top_claims_approx(spark: SparkSession, root: str, min_share: float = 0.01) -
     return X.top_claims_approx(_snapshots(spark, root), min_share)
 
 
-def closure_volume_forecast(spark: SparkSession, root: str, horizon: int = 7, weeks: int = 4) -> DataFrame:
+def closure_volume_forecast(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
     """Daily closed volume per mapped portfolio and stage for the days after the last export."""
     from plantrack.operators.forecast import closure_volume_forecast as forecast
 
     inp = load_inputs(spark, root)
-    history = C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups)
-    return forecast(history, inp.backlog_snapshots, horizon=horizon, weeks=weeks)
+    history = C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups, counted=True)
+    return forecast(history, inp.backlog_snapshots, horizon=horizon)

@@ -23,11 +23,13 @@ from plantrack.operators import graph as G
 from plantrack.operators import reconcile as R
 from plantrack.operators import stock as ST
 from plantrack.operators import validation as V
-from plantrack.runtime import scratch_folder
+from plantrack.runtime import path_exists, scratch_folder
 from plantrack.schemas import CLOSURE_LOG_COLUMNS, CLOSURE_LOG_SCHEMA, DEFAULT_PLAN_DAY, DEFAULT_STOCK_DAY, EXTRACT_PORTFOLIOS
 from plantrack.sources import load_inputs, read_table
 
 Day = str | dt.date
+_ONE_DAY = dt.timedelta(days=1)
+_PROGRESS = "plan_day date, mark string"
 
 
 def read_closure_log(spark: SparkSession, table_root: str, schema) -> DataFrame:
@@ -52,41 +54,57 @@ def closure_log_for_day_job(spark: SparkSession, root: str, plan_day: Day = DEFA
     return write_closure_log_for_day(spark, root, scratch_folder(spark, "closure_log"), plan_day)
 
 
-def backfill_closure_log(
-    spark: SparkSession, root: str, table_root: str, days_per_job: int = 31, max_blocks: int | None = None
-) -> DataFrame:
-    """Write the closure log of every plan day, a block of days per job, resumable.
-
-    Plan days (one row per calendar day) are split into blocks; each block is computed by
-    one distributed job that replaces exactly its days' partitions, then recorded in a
-    progress table. A restart skips recorded blocks and redoes at most the interrupted one,
-    whose dynamic overwrite replaces rather than appends, so no day is lost or doubled.
-    ``max_blocks`` bounds the work of one call (for catching up in steps); the next call
-    resumes where it stopped.
+def _day_marks(rows: DataFrame, day: str) -> dict[dt.date, str]:
+    """A mark per calendar day that changes when the day's rows do, in whatever order they lie."""
+    marks = rows.groupBy(day).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("mark")
+    )
+    return {r[day]: f"{r.n}:{r.mark}" for r in marks.collect()}
+
+
+def backfill_closure_log(spark: SparkSession, root: str, table_root: str, max_days: int | None = None) -> DataFrame:
+    """Bring the closure log of every plan day up to date, all outstanding days in one job.
+
+    A progress table holds, per plan day, a mark of the exports and follow-ups it was computed
+    from. Days that are new, or whose inputs have changed since (an export that loaded late),
+    are computed and replace their own partitions only; a day left without closures or without
+    its exports is emptied. Progress is recorded last, so a restart redoes unrecorded days and
+    none is lost or doubled. ``max_days`` bounds the days of one call, to catch up in steps.
     """
     inp = load_inputs(spark, root)
-    days = sorted(r.plan_day for r in C.plan_days(inp.backlog_snapshots).collect())
+    exports = _day_marks(inp.backlog_snapshots, "snapshot_date")
+    contacts = _day_marks(inp.follow_ups, "followup_day")
+    marks = {
+        day: f"{mark}/{exports[day + _ONE_DAY]}/{contacts.get(day)}"
+        for day, mark in exports.items()
+        if day is not None and day + _ONE_DAY in exports
+    }
     progress_path = f"{table_root.rstrip('/')}/_progress"
-    try:
-        done = {r.block for r in spark.read.parquet(progress_path).collect()}
-    except Exception:
-        done = set()
-    ran = 0
-    for start in range(0, len(days), days_per_job):
-        block_days = days[start : start + days_per_job]
-        block = f"{block_days[0].isoformat()}_{block_days[-1].isoformat()}"
-        if block in done:
-            continue
-        if max_blocks is not None and ran >= max_blocks:
-            break
-        ran += 1
-        wanted = [F.lit(d) for d in block_days]
-        nxt = [F.lit(d + dt.timedelta(days=1)) for d in block_days]
-        snaps = inp.backlog_snapshots.where(F.col("snapshot_date").isin(wanted + nxt))
-        fups = inp.follow_ups.where(F.col("followup_day").isin(wanted))
-        log = C.closure_log_all_days(snaps, fups).where(F.col("closed_on").isin(wanted))
-        sinks.write_days(log, table_root, "closed_on")
-        spark.createDataFrame([(block,)], "block string").write.mode("append").parquet(progress_path)
+    done = {}
+    if path_exists(spark, f"{progress_path}/_SUCCESS"):
+        done = {r.plan_day: r.mark for r in spark.read.schema(_PROGRESS).parquet(progress_path).collect()}
+    outstanding = sorted(day for day in marks.keys() | done.keys() if marks.get(day) != done.get(day))[:max_days]
+    if not outstanding:
+        return read_closure_log(spark, table_root, CLOSURE_LOG_SCHEMA)
+
+    days = [F.lit(day) for day in outstanding]
+    with_next = [F.lit(day) for day in sorted({d for day in outstanding for d in (day, day + _ONE_DAY)})]
+    snapshots = inp.backlog_snapshots.where(F.col("snapshot_date").isin(with_next))
+    follow_ups = inp.follow_ups.where(F.col("followup_day").isin(days))
+    log = C.closure_log_all_days(snapshots, follow_ups).where(F.col("closed_on").isin(days))
+    stored = set()
+    if any(path_exists(spark, sinks.day_partition_path(table_root, "closed_on", day)) for day in outstanding):
+        old = read_closure_log(spark, table_root, CLOSURE_LOG_SCHEMA).where(F.col("closed_on").isin(days))
+        stored = {r.closed_on for r in old.select("closed_on").distinct().collect()}
+    sinks.write_days(log, table_root, "closed_on")
+    if stored:
+        again = log.where(F.col("closed_on").isin([F.lit(day) for day in stored]))
+        for day in stored - {r.closed_on for r in again.select("closed_on").distinct().collect()}:
+            sinks.write_day_partition(log, table_root, "closed_on", day)
+    for day in outstanding:
+        done[day] = marks.get(day)
+    recorded = [(day, mark) for day, mark in sorted(done.items()) if mark is not None]
+    spark.createDataFrame(recorded, _PROGRESS).coalesce(1).write.mode("overwrite").parquet(progress_path)
     return read_closure_log(spark, table_root, CLOSURE_LOG_SCHEMA)
 
 
@@ -229,6 +247,33 @@ def validate_plan_entries_job(spark: SparkSession, root: str) -> DataFrame:
     return write_validated_plan(spark, root, scratch_folder(spark, "plan_validation"))
 
 
+def write_portfolio_extracts(
+    spark: SparkSession,
+    root: str,
+    out_root: str,
+    plan_day: Day = DEFAULT_PLAN_DAY,
+    portfolios: tuple[str, ...] = EXTRACT_PORTFOLIOS,
+) -> DataFrame:
+    """Write the plan day's request lines as one extract per requested portfolio; return them.
+
+    The table ``current`` beside the extracts lists those of the latest run (portfolio, path).
+    An extract that this run did not ask for leaves the list; its folder is not deleted.
+    """
+    inp = load_inputs(spark, root)
+    log = C.closure_log_for_day(inp.backlog_snapshots, inp.follow_ups, plan_day, counted=True)
+    status = R.request_status(R.reconcile_plan(R.normalize_plan(inp.plan_entries, plan_day), log))
+    extracts = R.portfolio_extracts(status, plan_day, portfolios)
+    paths = sinks.write_extracts(extracts, out_root, portfolios)
+    current = spark.createDataFrame(list(paths.items()), "portfolio string, path string")
+    sinks.write_table(current.coalesce(1), f"{out_root.rstrip('/')}/current")
+    return spark.read.schema(extracts.schema).parquet(*paths.values())
+
+
+def portfolio_extracts(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
+    """The plan day's extracts written to a fresh folder, one per portfolio; returns their rows."""
+    return write_portfolio_extracts(spark, root, scratch_folder(spark, "extracts"), plan_day)
+
+
 def write_portfolio_extract_workbooks(
     spark: SparkSession,
     root: str,
@@ -239,7 +284,7 @@ def write_portfolio_extract_workbooks(
     """Write the plan day's extracts as one workbook per requested portfolio; return the
     writers' manifest (file, rows), itself stored as a table so the files are written once."""
     inp = load_inputs(spark, root)
-    log = C.closure_log_for_day(inp.backlog_snapshots, inp.follow_ups, plan_day)
+    log = C.closure_log_for_day(inp.backlog_snapshots, inp.follow_ups, plan_day, counted=True)
     status = R.request_status(R.reconcile_plan(R.normalize_plan(inp.plan_entries, plan_day), log))
     extracts = R.portfolio_extracts(status, plan_day, portfolios)
     out = out_root.rstrip("/")

@@ -49,7 +49,7 @@ def closure_history_source(spark: SparkSession, root: str, closure_table: str |
     if closure_table is not None:
         return read_closure_log(spark, closure_table, CLOSURE_LOG_SCHEMA)
     inp = load_inputs(spark, root)
-    return C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups)
+    return C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups, counted=True)
 
 
 def reconcile_plan(
@@ -69,7 +69,7 @@ def reconcile_plan(
     closures = (
         closure_history_source(spark, root, closure_table)
         if history
-        else C.closure_log_for_day(inp.backlog_snapshots, inp.follow_ups, plan_day)
+        else C.closure_log_for_day(inp.backlog_snapshots, inp.follow_ups, plan_day, counted=True)
     )
     return R.reconcile_plan(R.normalize_plan(inp.plan_entries, plan_day), closures)
 
@@ -129,7 +129,8 @@ def planned_volume(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_
 
 def closed_volume(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
     """Count of the day's closure-log rows per mapped portfolio, stage and day."""
-    return A.closed_volume(closure_log_for_day(spark, root, plan_day))
+    inp = load_inputs(spark, root)
+    return A.closed_volume(C.closure_log_for_day(inp.backlog_snapshots, inp.follow_ups, plan_day, counted=True))
 
 
 def production_adherence_daily(

@@ -40,6 +40,12 @@ def written_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever storage the path names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run created with :func:`scratch_folder`."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -7,6 +7,7 @@ never appends a second copy, and a failed run can simply be run again.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import unicodedata
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantrack.functions import as_date
+from plantrack.schemas import EXTRACT_PORTFOLIOS
 
 
 def day_partition_path(table_root: str, column: str, day: str | dt.date) -> str:
@@ -56,10 +58,17 @@ def write_table(df: DataFrame, path: str) -> str:
 
 
 def portfolio_slug(portfolio: str) -> str:
-    """File-name-safe form of a portfolio name: accents dropped, words joined by '_'."""
+    """File-name-safe form of a portfolio name: accents dropped, words joined by '_'.
+
+    Names other than the usual extracts' also get a digest of the exact name, as several may
+    differ only in case, accents or spaces.
+    """
     decomposed = unicodedata.normalize("NFD", portfolio)
     plain = "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
-    return re.sub(r"[^a-z0-9]+", "_", plain).strip("_")
+    slug = re.sub(r"[^a-z0-9]+", "_", plain).strip("_")
+    if portfolio in EXTRACT_PORTFOLIOS:
+        return slug
+    return f"{slug}_{hashlib.sha256(portfolio.encode()).hexdigest()[:16]}"
 
 
 def write_extracts(
@@ -68,13 +77,13 @@ def write_extracts(
     """Write one extract per requested portfolio, in ``position`` order, replacing the last.
 
     The loop runs over the requested portfolio names (a parameter list), not over data.
-    Each extract is sorted, then coalesced into one file in sort order; a portfolio with no
-    rows still gets an extract holding only the header and schema.
+    Each extract is one file, sorted in the task that writes it; a portfolio with no rows
+    still gets an extract holding only the header and schema.
     """
     paths = {}
     for portfolio in portfolios:
         path = f"{out_root.rstrip('/')}/{portfolio_slug(portfolio)}"
-        rows = extracts.where(F.col("portfolio") == F.lit(portfolio)).orderBy("position").coalesce(1)
+        rows = extracts.where(F.col("portfolio") == F.lit(portfolio)).repartition(1).sortWithinPartitions("position")
         writer = rows.write.mode("overwrite")
         if fmt == "csv":
             writer.option("header", True).csv(path)

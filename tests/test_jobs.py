@@ -37,12 +37,12 @@ def test_closure_log_partition_rerun_and_empty_day(spark, sf001):
 
 def test_backfill_resumes_without_loss_or_doubling(spark, sf001):
     table = os.path.join(_fresh(), "closure_history")
-    partial = daily_run.backfill_closure_log(spark, sf001, table, days_per_job=30, max_blocks=2).count()
+    partial = daily_run.backfill_closure_log(spark, sf001, table, max_days=60).count()
     full_sql = duck(sf001).execute(C.CLOSURE_LOG_BACKFILL_SQL).fetchall()
     assert 0 < partial < len(full_sql)
-    resumed = Counter(rows_of(daily_run.backfill_closure_log(spark, sf001, table, days_per_job=30)))
+    resumed = Counter(rows_of(daily_run.backfill_closure_log(spark, sf001, table)))
     assert resumed == Counter(tuple(r) for r in rows_of_sql(full_sql))
-    rerun = daily_run.backfill_closure_log(spark, sf001, table, days_per_job=30)
+    rerun = daily_run.backfill_closure_log(spark, sf001, table)
     assert Counter(rows_of(rerun)) == resumed
 
 

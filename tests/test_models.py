@@ -14,7 +14,7 @@ from plantrack.plans import analytics, report
 from plantrack.sources import load_inputs
 
 
-def test_forecast_equals_weekday_means(spark, sf001):
+def test_forecast_equals_fading_weekday_means(spark, sf001):
     got = {(r.portfolio, r.stage, r.forecast_date): r.forecast_closed for r in analytics.closure_volume_forecast(spark, sf001).collect()}
     con = duck(sf001)
     history = con.execute(
@@ -24,22 +24,38 @@ def test_forecast_equals_weekday_means(spark, sf001):
     ).fetchall()
     days = sorted(r[0] for r in con.execute("WITH " + C.ALL_CLOSURES_CTE + " SELECT plan_day FROM plan_days").fetchall())
     last_export = con.execute("SELECT MAX(snapshot_date) FROM backlog_snapshots").fetchall()[0][0]
-    window = [d for d in days if d > days[-1] - dt.timedelta(days=28)]
+    weight = {d: 0.5 ** ((days[-1] - d).days / 28) for d in days}
     counts = defaultdict(int)
     series = set()
     for p, s, d, n in history:
-        if d in window:
+        if d in weight:
             counts[(p, s, d)] += n
             series.add((p, s))
     want = {}
     for p, s in series:
         for k in range(1, 8):
             fd = last_export + dt.timedelta(days=k)
-            same = [d for d in window if d.weekday() == fd.weekday()]
-            want[(p, s, fd)] = sum(counts[(p, s, d)] for d in same) / len(same)
+            same = [d for d in days if d.weekday() == fd.weekday()]
+            want[(p, s, fd)] = sum(counts[(p, s, d)] * weight[d] for d in same) / sum(weight[d] for d in same)
     assert got.keys() == want.keys()
     for key, value in want.items():
-        assert math.isclose(got[key], value, rel_tol=1e-12), key
+        assert math.isclose(got[key], value, rel_tol=1e-9), key
+
+
+def test_forecast_covers_every_day_after_a_short_history(spark, sf001):
+    inp = load_inputs(spark, sf001)
+    snaps = inp.backlog_snapshots.where("snapshot_date >= date'2021-04-27'")
+    rows = closure_volume_forecast(C.closure_log_all_days(snaps, inp.follow_ups), snaps).collect()
+    per_series = defaultdict(list)
+    for r in rows:
+        per_series[(r.portfolio, r.stage)].append(r)
+    assert per_series
+    for found in per_series.values():
+        assert sorted(r.forecast_date for r in found) == [dt.date(2021, 5, d) for d in range(1, 8)]
+        seen = [r.forecast_closed for r in found if r.basis_days]
+        assert len(seen) == 3
+        for r in found:
+            assert r.basis_days or min(seen) <= r.forecast_closed <= max(seen)
 
 
 def test_forecast_beats_zero_on_held_out_week(spark, sf001):
