@@ -49,14 +49,21 @@ def stock_entries_by_day(stock: DataFrame) -> DataFrame:
 # Result SQL (DuckDB): stock records typed with the default date.
 STOCK_ON_DATE_SQL = "SELECT * FROM stock_cnd WHERE entered_on = '15/10/2019'"
 
-# Result SQL (DuckDB): stock records per readable entry day.
-STOCK_ENTRIES_BY_DAY_SQL = r"""
-WITH s AS (SELECT trim(entered_on) AS t, amount FROM stock_cnd),
-p AS (SELECT CASE
+# Result SQL (DuckDB) fragment: the entry day typed in text ``t``.
+ENTRY_DAY_SQL = r"""CASE
         WHEN regexp_full_match(t, '\d{2}/\d{2}/\d{4}') THEN CAST(try_strptime(t, '%d/%m/%Y') AS DATE)
         WHEN regexp_full_match(t, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}')
           THEN CAST(try_strptime(substr(t, 1, 10), '%d/%m/%Y') AS DATE)
         WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(t, '%Y-%m-%d') AS DATE)
-      END AS entry_day, amount FROM s)
+      END"""
+
+# Result SQL (DuckDB): stock records per readable entry day.
+STOCK_ENTRIES_BY_DAY_SQL = (
+    """
+WITH s AS (SELECT trim(entered_on) AS t, amount FROM stock_cnd),
+p AS (SELECT """
+    + ENTRY_DAY_SQL
+    + """ AS entry_day, amount FROM s)
 SELECT entry_day, COUNT(*) AS records, CAST(SUM(CAST(amount AS DECIMAL(38, 6))) AS DOUBLE) AS amount_total
 FROM p GROUP BY 1"""
+)

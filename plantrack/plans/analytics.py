@@ -14,6 +14,7 @@ from plantrack.operators import closures as C
 from plantrack.operators import followups as FU
 from plantrack.operators import snapshot_flow as SF
 from plantrack.operators import stock as ST
+from plantrack.operators import stock_settlements as SS
 from plantrack.plans.daily_run import read_closure_log
 from plantrack.schemas import CLOSURE_COLUMNS, CLOSURE_LOG_SCHEMA, DEFAULT_PLAN_DAY, DEFAULT_STOCK_DAY, REQUEST_PHASE
 from plantrack.sources import load_inputs, read_table
@@ -164,6 +165,16 @@ def stock_entries_by_day(spark: SparkSession, root: str) -> DataFrame:
     return ST.stock_entries_by_day(read_table(spark, root, "stock_cnd"))
 
 
+def stock_balance_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Stock records open, entered and settled per mapped portfolio and month."""
+    return SS.stock_balance_monthly(read_table(spark, root, "stock_cnd"), read_table(spark, root, "stock_settlements"))
+
+
+def stock_open_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Open stock records per mapped portfolio and age band."""
+    return SS.stock_open_aging(read_table(spark, root, "stock_cnd"), read_table(spark, root, "stock_settlements"))
+
+
 def _request_closures(spark: SparkSession, root: str, closure_table: str | None) -> DataFrame:
     """Detected request closures of every plan day: from a maintained closure-log table when
     given (its request-stage rows), else derived from the snapshots."""

@@ -101,11 +101,21 @@ STOCK_CND = T.StructType(
     ]
 )
 
+STOCK_SETTLEMENTS = T.StructType(
+    [
+        T.StructField("settlement_id", T.LongType()),
+        T.StructField("record_id", T.LongType()),
+        T.StructField("issued_on", T.DateType()),
+        T.StructField("settled_on", T.DateType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "backlog_snapshots": BACKLOG_SNAPSHOTS,
     "plan_entries": PLAN_ENTRIES,
     "follow_ups": FOLLOW_UPS,
     "stock_cnd": STOCK_CND,
+    "stock_settlements": STOCK_SETTLEMENTS,
 }
 
 # Output schema of a closure log row (detected closures and follow-ups together).

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("backlog_snapshots", "plan_entries", "follow_ups", "stock_cnd")
+TABLES = ("backlog_snapshots", "plan_entries", "follow_ups", "stock_cnd", "stock_settlements")
 
 
 def data_root() -> str:

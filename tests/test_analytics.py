@@ -11,6 +11,7 @@ from plantrack.operators import closure_analytics as CA
 from plantrack.operators import followups as FU
 from plantrack.operators import snapshot_flow as SF
 from plantrack.operators import stock as ST
+from plantrack.operators import stock_settlements as SS
 from plantrack.plans import analytics
 
 CASES = [
@@ -39,6 +40,8 @@ CASES = [
     ("followup_next_contact_kept", analytics.followup_next_contact_kept, FU.FOLLOWUP_NEXT_CONTACT_KEPT_SQL),
     ("stock_on_date", analytics.stock_on_date, ST.STOCK_ON_DATE_SQL),
     ("stock_entries_by_day", analytics.stock_entries_by_day, ST.STOCK_ENTRIES_BY_DAY_SQL),
+    ("stock_balance_monthly", analytics.stock_balance_monthly, SS.STOCK_BALANCE_MONTHLY_SQL),
+    ("stock_open_aging", analytics.stock_open_aging, SS.STOCK_OPEN_AGING_SQL),
     ("closures_by_owner_daily", analytics.closures_by_owner_daily, CA.CLOSURES_BY_OWNER_DAILY_SQL),
     ("closures_cumulative_by_year", analytics.closures_cumulative_by_year, CA.CLOSURES_CUMULATIVE_BY_YEAR_SQL),
     ("time_to_close", analytics.time_to_close, CA.TIME_TO_CLOSE_SQL),
