@@ -256,11 +256,6 @@ def null_join_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def backlog_portfolio_mapped(snapshots: DataFrame) -> DataFrame:
-    """Snapshots with the report's portfolio mapping applied."""
-    return snapshots.withColumn("portfolio", map_exact("portfolio", PORTFOLIO_MAP))
-
-
 def plan_coverage_daily(snapshots: DataFrame, plan: DataFrame) -> DataFrame:
     """Share of each day's open request cases that the plan covered, per mapped portfolio.
 
