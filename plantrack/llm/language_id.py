@@ -12,7 +12,7 @@ random sample, with as many texts from each language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -59,7 +59,7 @@ class LanguageModel:
     temperature: float = 1.0
 
     def features(self, counts: np.ndarray) -> np.ndarray:
-        x = np.log1p(counts) * self.rarity
+        x = np.log1p(counts, dtype=np.float32) * self.rarity
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -72,16 +72,20 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit_regression(
-    x: np.ndarray, y: np.ndarray, classes: int, epochs: int = 6, rate: float = 0.5, l1: float = 0.01, l2: float = 0.01
+    x: np.ndarray, y: np.ndarray, classes: int, epochs: int = 6, rate: float = 0.5, l1: float = 0.01, l2: float = 0.01,
+    features: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias by follow-the-regularised-leader with an elastic net, in small batches."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    lean, squares = np.zeros((x.shape[1], classes), np.float32), np.zeros((x.shape[1], classes), np.float32)
+    """Weights and bias by follow-the-regularised-leader with an elastic net, in small batches.
+
+    ``features`` turns rows of ``x`` into features, one batch at a time, so ``x`` can be compact.
+    """
+    lean, squares = np.zeros((x.shape[1] + 1, classes), np.float32), np.zeros((x.shape[1] + 1, classes), np.float32)
     weights = np.zeros_like(lean)
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for rows in np.array_split(order.permutation(len(x)), max(1, len(x) // 16)):
-            gradient = x[rows].T @ (softmax(x[rows] @ weights) - np.eye(classes, dtype=np.float32)[y[rows]])
+            batch = np.hstack([features(x[rows]), np.ones((len(rows), 1), np.float32)])
+            gradient = batch.T @ (softmax(batch @ weights) - np.eye(classes, dtype=np.float32)[y[rows]])
             grown = squares + gradient**2
             lean += gradient - (np.sqrt(grown) - np.sqrt(squares)) / rate * weights
             squares = grown
@@ -130,14 +134,17 @@ def train_language_model(labelled: DataFrame, sample: int = 6_000, most_language
     rows.sort(key=lambda r: (r.counts, r.lang))
     if not rows:
         return model
-    x = np.concatenate([model.features(np.frombuffer(r.counts, np.uint8)[None]) for r in rows]).astype(np.float32)
     y = np.searchsorted(languages, [r.lang for r in rows])
+    x = np.frombuffer(b"".join(r.counts for r in rows), np.uint8).reshape(len(rows), BINS)
+    del rows
     kept_out = np.random.default_rng(1).random(len(x)) < 0.2
-    model.weights, model.bias = fit_regression(x[~kept_out], y[~kept_out], len(languages))
+    model.weights, model.bias = fit_regression(x[~kept_out], y[~kept_out], len(languages), features=model.features)
     if kept_out.any():
+        unseen = model.features(x[kept_out])
+
         def surprise(temperature):
             model.temperature = temperature
-            p = model.probabilities(x[kept_out])
+            p = model.probabilities(unseen)
             return -np.log(np.maximum(p[np.arange(len(p)), y[kept_out]], 1e-12)).sum()
 
         model.temperature = float(min(np.geomspace(0.05, 5, 60), key=surprise))
