@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plantrack import sinks
 from plantrack.functions import map_exact
 from plantrack.operators import closures as C
+from plantrack.runtime import path_exists
 from plantrack.schemas import BACKLOG_SNAPSHOTS, CLOSURE_COLUMNS, FOLLOW_UPS, PORTFOLIO_MAP
 
 _SNAPSHOT_COLUMNS = [f.name for f in BACKLOG_SNAPSHOTS.fields]
@@ -65,24 +66,19 @@ def _closure_batch_writer(spark: SparkSession, staged_root: str, out_root: str):
             .partitionBy("snapshot_date", "batch_id")
             .parquet(staged_root)
         )
-        # 2. Export days touched by the batch (bounded by the calendar) and the plan days
-        #    they affect: a day's own comparison and the previous day's. Read back from the
-        #    staged batch rather than the source, which is not re-read.
-        touched = [
-            r.snapshot_date
-            for r in spark.read.parquet(staged_root)
-            .where(F.col("batch_id") == F.lit(batch_id))
-            .select("snapshot_date")
-            .distinct()
-            .collect()
-        ]
+        # 2. Export days touched by the batch (bounded by the calendar; one column of its
+        #    files) and the plan days they affect: a day's own comparison and the previous
+        #    day's. Only those days' folders are listed, however many days are staged.
+        dated = batch.where("snapshot_date is not null").select("snapshot_date").distinct()
+        touched = [r.snapshot_date for r in dated.collect()]
         if not touched:
             return
         affected = sorted({d for t in touched for d in (t, t - _ONE_DAY)})
         wanted = [F.lit(d) for d in affected]
-        nxt = [F.lit(d + _ONE_DAY) for d in affected]
-        staged = spark.read.schema(BACKLOG_SNAPSHOTS).parquet(staged_root)
-        snaps = staged.where(F.col("snapshot_date").isin(wanted + nxt)).select(*_SNAPSHOT_COLUMNS)
+        compared = sorted({d for a in affected for d in (a, a + _ONE_DAY)})
+        folders = [sinks.day_partition_path(staged_root, "snapshot_date", d) for d in compared]
+        staged = spark.read.schema(BACKLOG_SNAPSHOTS).option("basePath", staged_root)
+        snaps = staged.parquet(*(f for f in folders if path_exists(spark, f))).select(*_SNAPSHOT_COLUMNS)
         ready = [r.plan_day for r in C.plan_days(snaps).where(F.col("plan_day").isin(wanted)).collect()]
         if not ready:
             return
