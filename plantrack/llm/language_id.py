@@ -7,7 +7,7 @@ rest small. Scores are then calibrated with one temperature, fitted on rows kept
 training.
 
 Document frequencies count every labelled text. The regression itself is trained on a bounded
-random sample, with as many texts from each language.
+random sample, with as many texts from each language. There, copies of a text count once.
 """
 
 from __future__ import annotations
@@ -114,23 +114,27 @@ def train_language_model(labelled: DataFrame, sample: int = 6_000, most_language
     an equal share. Of more than ``most_languages`` languages, the most frequent are learned.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = sizes.orderBy(F.desc("rows"), "lang").limit(most_languages).collect()
     languages = sorted(r["lang"] for r in sizes)
     seen = _document_frequency(labelled.select("text"))
-    rarity = np.log((1 + sum(r["count"] for r in sizes)) / (1 + seen)).astype(np.float32) + 1
+    rarity = np.log((1 + sum(r["rows"] for r in sizes)) / (1 + seen)).astype(np.float32) + 1
     model = LanguageModel(languages, rarity, np.zeros((BINS, len(languages)), np.float32), np.zeros(len(languages), np.float32))
     if not languages:
         return model
 
-    share = F.create_map(*(F.lit(v) for r in sizes for v in (r["lang"], min(1.0, sample / len(sizes) / r["count"]))))
+    share = F.create_map(*(F.lit(v) for r in sizes for v in (r["lang"], min(1.0, sample / len(sizes) / r["texts"]))))
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
 
     def pack(batches):
         for batch in batches:
-            packed = [x.tobytes() for counts, _ in ngram_counts(batch.column(0)) for x in np.minimum(counts, 255).astype(np.uint8)]
+            packed = []
+            for counts, lettered in ngram_counts(batch.column(0)):
+                packed += [x.tobytes() if ok else None for x, ok in zip(np.minimum(counts, 255).astype(np.uint8), lettered)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(packed, pa.binary())], ["lang", "counts"])
 
-    rows = labelled.where(draw < share[F.col("lang")]).mapInArrow(pack, "lang string, counts binary").collect()
+    drawn = labelled.where(draw < share[F.col("lang")]).distinct()
+    rows = drawn.mapInArrow(pack, "lang string, counts binary").where("counts is not null").collect()
     rows.sort(key=lambda r: (r.counts, r.lang))
     if not rows:
         return model
@@ -138,6 +142,7 @@ def train_language_model(labelled: DataFrame, sample: int = 6_000, most_language
     x = np.frombuffer(b"".join(r.counts for r in rows), np.uint8).reshape(len(rows), BINS)
     del rows
     kept_out = np.random.default_rng(1).random(len(x)) < 0.2
+    kept_out[np.unique(y, return_index=True)[1]] = False  # one text of each language is trained on at least
     model.weights, model.bias = fit_regression(x[~kept_out], y[~kept_out], len(languages), features=model.features)
     if kept_out.any():
         unseen = model.features(x[kept_out])

@@ -35,6 +35,21 @@ def test_odd_rows(spark):
     assert identify_languages(docs.limit(0), model).collect() == []
 
 
+def test_copies_neither_displace_nor_swell_the_sample(spark, monkeypatch):
+    trained = []
+
+    def fit(x, y, *args, **kwargs):
+        trained.append(np.bincount(y))
+        return fit_regression(x, y, *args, **kwargs)
+
+    monkeypatch.setattr("plantrack.llm.language_id.fit_regression", fit)
+    words = [chr(97 + k // 8) + chr(105 + k % 8) for k in range(60)]
+    english, german = [f"the cat and the {w}" for w in words], [f"die Katze und der {w}" for w in words]
+    made = [(t, "en") for t in english + ["all of this is copied"] * 3_000] + [(t, "de") for t in german]
+    train_language_model(spark.createDataFrame(made, "text string, lang string"), sample=1_000)
+    assert all(35 < n <= 61 for n in trained[0])
+
+
 def test_regression_keeps_useless_weights_at_zero():
     rng = np.random.default_rng(0)
     y = rng.integers(0, 3, 600)
