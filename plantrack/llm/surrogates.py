@@ -1,7 +1,8 @@
 """Replace personal data in texts with made-up values of the same kind.
 
 E-mail addresses, phone, card and IP numbers, access tokens, and names after a form of
-address are found by their form. Each distinct value gets one replacement, drawn from a keyed
+address are found by their form; in a text that holds such a name, its words are also found
+where they stand alone. Each distinct value gets one replacement, drawn from a keyed
 hash, so the same person stays the same throughout the corpus. Draws that meet, or that equal
 a value found in the corpus, are drawn again: different values stay different and no
 replacement points at someone real in the data. A replacement is written the way the value
@@ -36,16 +37,21 @@ FAMILY = {
     "cyrillic": "ба вел гор дан жек зим кор лан мир нов пет рос сел том".split(),
 }
 
-_NAME = r"\p{Lu}[\p{L}'-]+"
+# Initials can stand before each word of a name; a possessive 's is not part of it.
+_INITIALS = r"(?:\p{Lu}\.[ -]?)*"
+_NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L}{2}))+"
+_ADDRESS = rf"(?:(?:{'|'.join(MALE + FEMALE + EITHER)})(?:\. ?| ))+"
 FORMS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "token": r"(?<![\p{L}\d])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\d])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\) ?)\d{2,8}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE + EITHER)})\.? {_NAME}(?: {_NAME})?",
+    "name": rf"(?<!\p{{L}}){_ADDRESS}{_INITIALS}{_NAME}(?: {_INITIALS}{_NAME})*",
 }
 ENTITY = "|".join(FORMS.values())
+NAME_KINDS = [f"given {group}" for group in GIVEN] + [f"family {script}" for script in FAMILY]
+CAPITALS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 
 
 def _kind(mention: Column) -> Column:
@@ -60,15 +66,28 @@ def _unit(kind: Column | str, key: Column) -> Column:
     return F.struct(kind.alias("kind"), key.alias("key"))
 
 
+def _without_address(mention: Column) -> Column:
+    return F.regexp_replace(mention, f"^{_ADDRESS}", "")
+
+
 def _name_units(mention: Column) -> Column:
-    """A given name with its gender and script, if there are two names, and a family name."""
-    words = F.split(mention, " ")
-    address = F.rtrim(F.element_at(words, 1), F.lit("."))
+    """Given names with their gender and script, if there are several names, and a family name."""
+    words = F.regexp_extract_all(_without_address(mention), F.lit(_NAME), F.lit(0))
+    address = F.regexp_extract(mention, r"^[^ .]+", 0)
     gender = F.when(address.isin(MALE), "m").when(address.isin(FEMALE), "f").otherwise("e")
     script = F.when(F.element_at(words, -1).rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    family = _unit(F.concat(F.lit("family "), script), F.lower(F.element_at(words, -1)))
-    given = _unit(F.concat(F.lit("given "), gender, F.lit(" "), script), F.lower(F.element_at(words, 2)))
-    return F.when(F.size(words) == 3, F.array(given, family)).otherwise(F.array(family))
+    last = F.size(words) - 1
+    return F.transform(words, lambda word, k: _unit(
+        F.when(k == last, F.concat(F.lit("family "), script)).otherwise(F.concat(F.lit("given "), gender, F.lit(" "), script)), F.lower(word)
+    ))
+
+
+def _entities(names: Column) -> Column:
+    """The pattern of what to replace in a text that holds these names (in lower case)."""
+    # In reverse order, a name comes before any shorter one that it starts with.
+    known = F.array_join(F.sort_array(names, asc=False), "|")
+    word = F.concat(F.lit(rf"{_INITIALS}(?=\p{{Lu}})(?iu:"), known, F.lit(r")(?!\p{L})"))
+    return F.when(F.size(names) > 0, F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})"), word, F.lit("(?: "), word, F.lit(")*"))).otherwise(ENTITY)
 
 
 def _units(mention: Column) -> Column:
@@ -160,15 +179,37 @@ def _refilled(mention: Column, digits: Column) -> Column:
     return F.aggregate(F.split(mention, ""), start, step, lambda s: s.text)
 
 
-def _rewritten(mention: Column, known: Column) -> Column:
+def _other_initials(text: Column, seed: Column) -> Column:
+    """Each capital moved along its alphabet, as far for the same seed, so different ones stay different."""
+    def moved(c):
+        out = c
+        for letters in CAPITALS:
+            by = F.pmod(F.xxhash64(seed), F.lit(len(letters) - 1)).cast("int") + 1
+            out = F.when(F.instr(F.lit(letters), c) > 0, F.substr(F.lit(letters * 2), F.instr(F.lit(letters), c) + by, F.lit(1))).otherwise(out)
+        return out
+
+    return F.when(text.rlike(r"\p{Lu}"), F.array_join(F.transform(F.split(text, ""), moved), "")).otherwise(text)
+
+
+def _rewritten_name(mention: Column, known: Column, key: str) -> Column:
+    """A name with its words replaced; the form of address and what joins the words stay."""
+    name = _without_address(mention)
+    units = _name_units(mention)
+    seed = F.sha2(F.concat_ws("\0", F.lit(key), F.element_at(units, -1).key), 256)
+    words = F.regexp_extract_all(name, F.lit(_NAME), F.lit(0))
+    # Where a name stands alone, its gender and place are not told: any known use of the word will do.
+    look_up = lambda unit: F.coalesce(*(F.try_element_at(known, F.concat_ws(" ", kind, unit.key)) for kind in (unit.kind, *map(F.lit, NAME_KINDS))))
+    new = F.zip_with(words, F.transform(units, look_up), lambda old, made: F.when(F.upper(old) == old, F.upper(made)).otherwise(made))
+    joined = F.zip_with(F.split(name, _NAME, -1), new, lambda before, made: F.concat(_other_initials(before, seed), F.coalesce(made, F.lit(""))))
+    return F.concat(F.substr(mention, F.lit(1), F.length(mention) - F.length(name)), F.array_join(joined, ""))
+
+
+def _rewritten(mention: Column, known: Column, key: str) -> Column:
     """A mention with its units replaced, written as before."""
-    units = _units(mention)
-    new = F.transform(units, lambda u: F.element_at(known, F.concat_ws(" ", u.kind, u.key)))
-    kind = F.element_at(units, 1).kind
-    address = F.element_at(F.split(mention, " "), 1)
-    plain = F.when(kind.rlike("^(given|family)"), F.concat_ws(" ", F.array(address), new)).otherwise(F.element_at(new, 1))
-    upper = F.when(F.upper(mention) == mention, F.upper(plain)).otherwise(plain)
-    return F.when(kind.isin("phone", "card"), _refilled(mention, F.element_at(new, 1))).otherwise(upper)
+    kind = _kind(mention)
+    new = F.element_at(known, F.concat_ws(" ", F.element_at(_units(mention), 1).kind, F.element_at(_units(mention), 1).key))
+    upper = F.when(F.upper(mention) == mention, F.upper(new)).otherwise(new)
+    return F.when(kind == "name", _rewritten_name(mention, known, key)).when(kind.isin("phone", "card"), _refilled(mention, new)).otherwise(upper)
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -177,10 +218,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     ``key`` is a secret: the same key gives the same replacements for the same corpus. A
     column ``n_replaced`` is replaced; null texts stay null and have none.
     """
-    found = lambda text: F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
     mentions = (
         docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike(ENTITY))
-        .select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(found(F.col("text")))).alias("mention"))
+        .select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))).alias("mention"))
         .select("text_hash", F.explode(_units(F.col("mention"))).alias("unit")).select("text_hash", "unit.*").distinct()
     )
     mentions = written_table(mentions, f"{scratch_folder(docs.sparkSession, 'mentions')}/mentions")
@@ -188,19 +228,22 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     entry = F.struct(F.concat_ws(" ", "kind", "key"), "replacement")
     known = (
         mentions.join(replacements, ["kind", "key"])
-        .groupBy("text_hash").agg(F.map_from_entries(F.collect_set(entry)).alias("known"))
+        .groupBy("text_hash").agg(
+            F.map_from_entries(F.collect_set(entry)).alias("known"),
+            _entities(F.collect_set(F.when(F.col("kind").isin(NAME_KINDS), F.col("key")))).alias("entities"),
+        )
     )
     docs = docs.drop("n_replaced")
     text = F.col("text")
     old = F.zip_with(
-        F.split(text, ENTITY, -1), found(text),
-        lambda before, mention: F.concat(before, F.when(mention.isNull(), "").otherwise(_rewritten(mention, F.col("known")))),
+        F.split(text, F.col("entities"), -1), F.regexp_extract_all(text, F.col("entities"), F.lit(0)),
+        lambda before, mention: F.concat(before, F.when(mention.isNull(), "").otherwise(_rewritten(mention, F.col("known"), key))),
     )
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text"))
     done = row.withColumn("text_hash", F.xxhash64("text")).join(known, "text_hash", "left").select(
         "row",
         F.when(F.col("known").isNull(), text).otherwise(F.array_join(old, "")).alias("text"),
-        F.when(F.col("known").isNull(), 0).otherwise(F.regexp_count(text, F.lit(ENTITY))).alias("n_replaced"),
+        F.when(F.col("known").isNull(), 0).otherwise(F.regexp_count(text, F.col("entities"))).alias("n_replaced"),
     )
     columns = [F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
     return done.select(*columns, "n_replaced")

@@ -52,6 +52,23 @@ def test_writing_does_not_hide_who_is_meant(spark):
     assert one == two.upper() and re.sub(r"\D", "", phones[0]) == re.sub(r"\D", "", phones[1])
 
 
+def test_names_are_replaced_wherever_the_text_repeats_them(spark):
+    texts = [
+        "Frau Anna Schmidt called. Schmidt will write; ask Anna Schmidt. SCHMIDT's desk, Schmidthaus, a schmidt.",
+        "Dr Martin Luther King and Mr J. Smith met Mr K. Smith. Luther left. J. Smith's car. Herr Prof. Dr. Weber",
+        "Schmidt and King are not named here.",
+    ]
+    (one, n), (two, m), other = run(spark, texts)
+    made = re.fullmatch(r"Frau (\w+) (\w+) called\. (\w+) will write; ask (\w+) (\w+)\. ([A-Z]+)'s desk, Schmidthaus, a schmidt\.", one)
+    assert made and n == 4 and made[1] == made[4] != "Anna" and made[2] == made[3] == made[5] == made[6].title() != "Schmidt"
+    made = re.fullmatch(
+        r"Dr (\w+) (\w+) (\w+) and Mr (\w)\. (\w+) met Mr (\w)\. (\w+)\. (\w+) left\. (\w)\. (\w+)'s car\. Herr Prof\. Dr\. (\w+)", two
+    )
+    assert made and m == 6 and made[2] == made[8] and made[5] == made[7] == made[10]
+    assert made[4] == made[9] != made[6] and made[4] != "J" and made[6] != "K"
+    assert not re.search("Martin Luther|King|Luther|Smith|Weber", two) and other == (texts[2], 0)
+
+
 def test_replacements_are_distinct_and_new(spark):
     names = spark.range(300).select(F.lit("given f latin").alias("kind"), F.concat(F.lit("name"), "id").alias("key"))
     real = spark.createDataFrame([("given f latin", "emma"), ("given f latin", "clara")], "kind string, key string")
