@@ -41,11 +41,23 @@ FAMILY = {
 _INITIALS = r"(?:\p{Lu}\.[ -]?)*"
 _NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L}{2}))+"
 _ADDRESS = rf"(?:(?:{'|'.join(MALE + FEMALE + EITHER)})(?:\. ?| ))+"
+# Phone numbers without a country code, by their groups of digits. Years rule out some that are dates.
+_GAP = r"(?: ?[/-] ?|[ .])"
+_NATIONAL = [
+    r"(?:1[-. ])?(?:\d{3}[-.]\d{3}[-. ]|[2-9]\d\d[ /][2-9]\d\d[-. ])\d{4}(?![-.]\d)",  # 743-555-3824
+    rf"0[1-9]\d(?:{_GAP}\d{{6,8}}|\d{{1,2}}{_GAP}\d{{5,8}}|\d\d ?[/-] ?\d{{4}})(?:-\d{{1,4}})?",  # 030 1234567
+    rf"0[1-9]\d{{1,3}}{_GAP}(?!(?:19|20)\d\d-\d\d-)(?:\d{{3,4}}(?:[ -]\d{{2,4}}){{1,3}}|\d\d(?:[ -]\d\d){{2,3}})",  # 020 7946 0958
+    r"0[1-9][ -](?!(?:19|20)\d\d(?:[ -](?:19|20)\d\d|[01]\d[0-3]\d))(?:\d{7,8}|\d{4}[ -]\d{4})",  # 06-12345678
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",  # 01 23 45 67 89
+    r"\(0[1-9]\d{0,3}\) ?\d{3,8}(?:[ -]\d{2,5}){0,3}",  # (0221) 123456
+    r"00[1-9]\d{1,2}[ -]\d{2,4}[ /-]\d{5,8}",  # 0049 30 1234567
+]
 FORMS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "token": r"(?<![\p{L}\d])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\d])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\) ?)\d{2,8}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
+    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\) ?)\d{2,8}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+    rf"|(?<!\d)(?<!\d[.,:/-])(?:{'|'.join(_NATIONAL)})(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "name": rf"(?<!\p{{L}}){_ADDRESS}{_INITIALS}{_NAME}(?: {_INITIALS}{_NAME})*",
 }

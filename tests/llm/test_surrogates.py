@@ -52,6 +52,20 @@ def test_writing_does_not_hide_who_is_meant(spark):
     assert one == two.upper() and re.sub(r"\D", "", phones[0]) == re.sub(r"\D", "", phones[1])
 
 
+def test_national_phone_numbers_are_replaced_and_other_numbers_stay(spark):
+    phones = [
+        "743-555-3824", "743.555.3824", "743 555 3824", "1-743-555-3824", "030 1234567", "030/1234567", "0171-1234567", "08151/1234", "(0221) 123456",
+        "020 7946 0958", "044 668 18 00", "01632 960 983", "06-12345678", "02 9374 4000", "01 23 45 67 89", "01.23.45.67.89", "0049 30 1234567",
+    ]
+    for phone, (text, n) in zip(phones, run(spark, [f"Call {p}, or write." for p in phones]), strict=True):
+        assert n == 1 and phone not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"Call {phone}, or write.")
+    others = [
+        "2021-05-12", "12.05.2021", "05.12.2021 10:30", "05/12/2021", "05-12-2021", "05 2021", "2021-05-12 08:15:30.123456", "No. 015 2021-05-12",
+        "05 2021 2022", "v2.10.345", "10.0.19041.4529", "1,234,567", "1 234 567", "743 555 382", "1234567890", "0.743 5553824", "120 140 2021", "01067 2021",
+    ]
+    assert run(spark, others) == [(t, 0) for t in others]
+
+
 def test_names_are_replaced_wherever_the_text_repeats_them(spark):
     texts = [
         "Frau Anna Schmidt called. Schmidt will write; ask Anna Schmidt. SCHMIDT's desk, Schmidthaus, a schmidt.",
