@@ -19,6 +19,8 @@ from plantrack.runtime import scratch_folder, written_table
 
 #: Texts whose most likely language is less likely than this are no language's prose.
 LEAST_SCORE = 0.5
+#: Benchmark items of fewer words also occur by chance.
+PHRASE_WORDS = 10
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -41,9 +43,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    marked = mark_test_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return marked.where(F.size("test_passages.spans") == 0).drop("test_passages")
+    """Documents that hold no passage of a benchmark item and do not mostly consist of a short one."""
+    items = spark.read.parquet(f"{tables}/benchmark.parquet")
+    n_words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    left = mark_test_passages(docs, items.where(n_words >= PHRASE_WORDS), PHRASE_WORDS).where(F.size("test_passages.spans") == 0)
+    marked = mark_test_passages(left.drop("test_passages"), items.where(n_words < PHRASE_WORDS), PHRASE_WORDS)
+    mostly = F.exists("test_passages.spans", lambda s: 2 * (s.end_word - s.first_word) > F.col("test_passages.n_words"))
+    return marked.where(~mostly).drop("test_passages")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
