@@ -107,15 +107,15 @@ def _document_frequency(texts: DataFrame) -> np.ndarray:
     return seen
 
 
-def train_language_model(labelled: DataFrame, sample: int = 6_000, most_languages: int = 200) -> LanguageModel:
+def train_language_model(labelled: DataFrame, sample: int = 6_000, least: int = 30) -> LanguageModel:
     """Learn from columns ``text`` and ``lang``; rows with a null in either are left out.
 
     ``sample`` bounds the texts (about) that the regression is trained on; each language gets
-    an equal share. Of more than ``most_languages`` languages, the most frequent are learned.
+    an equal share, of at least ``least`` texts even where many languages then exceed the bound.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts"))
-    sizes = sizes.orderBy(F.desc("rows"), "lang").limit(most_languages).collect()
+    sizes = sizes.orderBy("lang").collect()
     languages = sorted(r["lang"] for r in sizes)
     seen = _document_frequency(labelled.select("text"))
     rarity = np.log((1 + sum(r["rows"] for r in sizes)) / (1 + seen)).astype(np.float32) + 1
@@ -123,7 +123,7 @@ def train_language_model(labelled: DataFrame, sample: int = 6_000, most_language
     if not languages:
         return model
 
-    share = F.create_map(*(F.lit(v) for r in sizes for v in (r["lang"], min(1.0, sample / len(sizes) / r["texts"]))))
+    share = F.create_map(*(F.lit(v) for r in sizes for v in (r["lang"], min(1.0, max(sample / len(sizes), least) / r["texts"]))))
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
 
     def pack(batches):

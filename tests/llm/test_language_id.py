@@ -50,6 +50,11 @@ def test_copies_neither_displace_nor_swell_the_sample(spark, monkeypatch):
     assert all(35 < n <= 61 for n in trained[0])
 
 
+def test_every_language_is_learned(spark):
+    docs = spark.range(201).selectExpr("concat('word ', translate(id, '0123456789', 'abcdefghij')) as text", "concat('l', id) as lang")
+    assert len(train_language_model(docs).languages) == 201
+
+
 def test_regression_keeps_useless_weights_at_zero():
     rng = np.random.default_rng(0)
     y = rng.integers(0, 3, 600)
