@@ -12,6 +12,7 @@ random sample, with as many texts from each language. There, copies of a text co
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -48,6 +49,11 @@ def ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield counts, lettered
 
 
+def log_counts(counts: np.ndarray) -> np.ndarray:
+    """Counts of any size in two bytes each."""
+    return np.log1p(counts, dtype=np.float32).astype(np.float16)
+
+
 @dataclass
 class LanguageModel:
     """Weights by bin and language, with the bins' document-frequency weights."""
@@ -58,8 +64,9 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float = 1.0
 
-    def features(self, counts: np.ndarray) -> np.ndarray:
-        x = np.log1p(counts, dtype=np.float32) * self.rarity
+    def features(self, logs: np.ndarray) -> np.ndarray:
+        """Features from :func:`log_counts`."""
+        x = logs * self.rarity
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -130,7 +137,7 @@ def train_language_model(labelled: DataFrame, sample: int = 6_000, least: int =
         for batch in batches:
             packed = []
             for counts, lettered in ngram_counts(batch.column(0)):
-                packed += [x.tobytes() if ok else None for x, ok in zip(np.minimum(counts, 255).astype(np.uint8), lettered)]
+                packed += [zlib.compress(x.tobytes(), 1) if ok else None for x, ok in zip(log_counts(counts), lettered)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(packed, pa.binary())], ["lang", "counts"])
 
     drawn = labelled.where(draw < share[F.col("lang")]).distinct()
@@ -139,18 +146,21 @@ def train_language_model(labelled: DataFrame, sample: int = 6_000, least: int =
     if not rows:
         return model
     y = np.searchsorted(languages, [r.lang for r in rows])
-    x = np.frombuffer(b"".join(r.counts for r in rows), np.uint8).reshape(len(rows), BINS)
-    del rows
-    kept_out = np.random.default_rng(1).random(len(x)) < 0.2
+    kept_out = np.random.default_rng(1).random(len(rows)) < 0.2
     kept_out[np.unique(y, return_index=True)[1]] = False  # one text of each language is trained on at least
-    model.weights, model.bias = fit_regression(x[~kept_out], y[~kept_out], len(languages), features=model.features)
-    if kept_out.any():
-        unseen = model.features(x[kept_out])
+    order, n = np.argsort(kept_out, kind="stable"), int((~kept_out).sum())  # so that both parts are slices, not copies
+    x, y = np.empty((len(rows), BINS), np.float16), y[order]
+    for logs, k in zip(x, order):
+        logs[:] = np.frombuffer(zlib.decompress(rows[k].counts), np.float16)
+    del rows
+    model.weights, model.bias = fit_regression(x[:n], y[:n], len(languages), features=model.features)
+    if n < len(x):
+        unseen = model.features(x[n:])
 
         def surprise(temperature):
             model.temperature = temperature
             p = model.probabilities(unseen)
-            return -np.log(np.maximum(p[np.arange(len(p)), y[kept_out]], 1e-12)).sum()
+            return -np.log(np.maximum(p[np.arange(len(p)), y[n:]], 1e-12)).sum()
 
         model.temperature = float(min(np.geomspace(0.05, 5, 60), key=surprise))
     return model
@@ -172,7 +182,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             codes, scores = [], []
             for counts, lettered in ngram_counts(batch.column(text_at)):
                 known = lettered & bool(len(names))
-                p = model.probabilities(model.features(counts)) if len(names) else np.zeros((len(counts), 1))
+                p = model.probabilities(model.features(log_counts(counts))) if len(names) else np.zeros((len(counts), 1))
                 codes += [names[k] if ok else UNKNOWN for k, ok in zip(p.argmax(axis=1), known)]
                 scores += np.where(known, p.max(axis=1), 0).astype(float).tolist()
             language = pa.StructArray.from_arrays([pa.array(codes, pa.string()), pa.array(scores, pa.float64())], ["code", "score"])

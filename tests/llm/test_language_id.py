@@ -1,11 +1,12 @@
 """Language identification: held-out accuracy, and odd rows made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from plantrack.llm.language_id import document_languages, fit_regression, identify_languages, softmax, train_language_model
+from plantrack.llm.language_id import document_languages, fit_regression, identify_languages, ngram_counts, softmax, train_language_model
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,21 @@ def test_every_language_is_learned(spark):
     assert len(train_language_model(docs).languages) == 201
 
 
+def test_long_texts_are_trained_on_their_full_counts(spark, monkeypatch):
+    trained = []
+
+    def fit(x, y, classes, features):
+        trained.append((features(x), features.__self__.rarity))
+        return fit_regression(x, y, classes, features=features)
+
+    monkeypatch.setattr("plantrack.llm.language_id.fit_regression", fit)
+    text = "the cat and " * 2_000 + "a quick brown fox"
+    train_language_model(spark.createDataFrame([(text, "en")], "text string, lang string"))
+    (got, rarity), = trained
+    want = np.log1p(next(ngram_counts(pa.array([text])))[0]) * rarity
+    assert np.abs(got - want / np.linalg.norm(want)).max() < 1e-3
+
+
 def test_regression_keeps_useless_weights_at_zero():
     rng = np.random.default_rng(0)
     y = rng.integers(0, 3, 600)
