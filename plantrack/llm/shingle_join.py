@@ -68,7 +68,7 @@ def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 def sketch_parts(found: np.ndarray, percent: int) -> np.ndarray:
     """The keys on which a set meets similar sets of its own size band and the one below."""
-    if not len(found):
+    if not len(found) or percent == 100:  # equal sets need not meet
         return np.empty(0, np.int64)
     ends, differ = _bands(percent)
     own = int(np.searchsorted(ends, len(found), "right")) - 1
@@ -129,17 +129,22 @@ def _exact_sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(sets, "set_id bigint, shingles array<bigint>")
 
 
-def _folded(bits, other):
-    """A sketch at half its length, if the other one is that short."""
-    half = F.size(bits) / 2
-    left, right = F.slice(bits, 1, half.cast("int")), F.slice(bits, half.cast("int") + 1, half.cast("int"))
-    return F.when(F.size(bits) > F.size(other), F.zip_with(left, right, lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
+def _folded(bits, other, percent: int):
+    """A sketch halved until it is as short as the other one, as often as similar sets can need."""
+    def halved(bits):
+        half = F.size(bits) / 2
+        left, right = F.slice(bits, 1, half.cast("int")), F.slice(bits, half.cast("int") + 1, half.cast("int"))
+        return F.when(F.size(bits) > F.size(other), F.zip_with(left, right, lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
+
+    times = (99 // percent).bit_length()
+    return halved(bits) if times < 2 else F.aggregate(F.array_repeat(F.lit(0), times), bits, lambda x, _: halved(x))
 
 
 def _possible(percent: int):
     """Whether two sketches differ in no more bits than those of similar sets can."""
     apart = F.zip_with(
-        _folded(F.col("bits_a"), F.col("bits_b")), _folded(F.col("bits_b"), F.col("bits_a")), lambda x, y: F.bit_count(x.bitwiseXOR(y))
+        _folded(F.col("bits_a"), F.col("bits_b"), percent), _folded(F.col("bits_b"), F.col("bits_a"), percent),
+        lambda x, y: F.bit_count(x.bitwiseXOR(y)),
     )
     differ = F.aggregate(apart, F.lit(0), lambda n, x: n + x)
     return differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)

@@ -63,3 +63,12 @@ def test_missing_ids_repeated_rows_and_no_rows(spark):
     got = sorted(similar_text_groups(docs).collect(), key=str)
     assert [tuple(r) for r in got] == [(1, 26, 1), (1, 26, 1), (2, 26, 1), (3, 0, 3), (None, 26, None)]
     assert similar_text_groups(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("percent, groups", [(40, [0, 0, 0, 3]), (100, [0, 1, 0, 3])])
+def test_sets_of_very_different_sizes_and_equal_sets(spark, percent, groups):
+    words = [f"w{k}" for k in range(160)]
+    texts = [" ".join(words[:64]), " ".join(words), " ".join(words[63::-1]), "something else"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = similar_text_groups(docs, 1, percent).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == groups
