@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantrack.functions import is_exactly, map_exact
-from plantrack.operators.closures import ALL_CLOSURES_CTE, CLOSURE_HISTORY_CTE, COPIES_PER_STEP, copies
+from plantrack.functions.days import repeat_rows
+from plantrack.operators.closures import ALL_CLOSURES_CTE, CLOSURE_HISTORY_CTE, copies
 from plantrack.schemas import CLOSURE_COLUMNS, PORTFOLIO_MAP, REQUEST_PHASE
 
 
@@ -116,15 +117,9 @@ def closure_audit_sample(closures: DataFrame, fraction: float = 0.01, seed: int
     become rows again.
     """
     counted = _mapped(closures).groupBy(*CLOSURE_COLUMNS).agg(F.sum(copies(closures)).alias("_n"))
-    steps = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), F.col("_n"), F.lit(COPIES_PER_STEP))))
-
-    def drawn(copy):
-        h = F.xxhash64(F.lit(seed), *[F.col(c) for c in CLOSURE_COLUMNS], copy)
-        # Map the 64-bit hash to [0, 1): take its low 53 bits as a fraction.
-        return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53) < F.lit(fraction)
-
-    numbers = F.sequence(F.col("_from"), F.least(F.col("_from") + (COPIES_PER_STEP - 1), F.col("_n")))
-    return steps.withColumn("_copy", F.explode(F.filter(numbers, drawn))).select(*CLOSURE_COLUMNS)
+    # Map a 64-bit hash to [0, 1): take its low 53 bits as a fraction.
+    draw = F.pmod(F.xxhash64(F.lit(seed), *CLOSURE_COLUMNS, "_copy"), F.lit(1 << 53)).cast("double") / float(1 << 53)
+    return repeat_rows(counted, "_n", number="_copy").where(draw < fraction).select(*CLOSURE_COLUMNS)
 
 
 def owner_closure_share_monthly(closures: DataFrame) -> DataFrame:

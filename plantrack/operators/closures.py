@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantrack.functions import as_date, day_lit, is_exactly, null_safe_on
+from plantrack.functions.days import repeat_rows
 from plantrack.schemas import (
     CLOSURE_COLUMNS,
     CLOSURE_LOG_COLUMNS,
@@ -28,9 +29,6 @@ from plantrack.schemas import (
     SNAPSHOT_KEY,
 )
 
-#: Closure rows that one step of the expansion makes of a line at most.
-COPIES_PER_STEP = 1000
-
 _PREV_ATTRS = ("portfolio", "request_type", "phase", "team", "due_at", "owner")
 
 
@@ -90,13 +88,6 @@ def _closures_between(prev: DataFrame, curr: DataFrame) -> DataFrame:
     )
 
 
-def _row_by_row(counted: DataFrame) -> DataFrame:
-    """Each row ``copies`` times, in steps of a bounded size."""
-    steps = counted.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_STEP))))
-    in_step = F.least(F.col("copies") - F.col("_from"), F.lit(COPIES_PER_STEP)).cast("int")
-    return steps.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_step))).drop("_from", "_copy", "copies")
-
-
 def copies(closures: DataFrame) -> Column:
     """How many closure rows each row stands for: its ``copies``, or 1 in a table without them."""
     return F.col("copies") if "copies" in closures.columns else F.lit(1).cast("bigint")
@@ -116,7 +107,7 @@ def detect_closures(snapshots: DataFrame, plan_day: str | dt.date, counted: bool
         .withColumn("plan_day", day_lit(day))
     )
     closed = _closures_between(prev, curr)
-    return closed if counted else _row_by_row(closed)
+    return closed if counted else repeat_rows(closed, "copies")
 
 
 def detect_closures_all_days(snapshots: DataFrame, counted: bool = False) -> DataFrame:
@@ -131,7 +122,7 @@ def detect_closures_all_days(snapshots: DataFrame, counted: bool = False) -> Dat
     )
     curr = snapshots.select(*SNAPSHOT_KEY, "phase", F.date_sub("snapshot_date", 1).alias("plan_day"))
     closed = _closures_between(prev, curr)
-    return closed if counted else _row_by_row(closed)
+    return closed if counted else repeat_rows(closed, "copies")
 
 
 def _follow_up_rows(follow_ups: DataFrame) -> DataFrame:
@@ -169,7 +160,7 @@ def _log(closures: DataFrame, follow_ups: DataFrame, counted: bool) -> DataFrame
     if counted:
         rows = _follow_up_rows(follow_ups).withColumn("copies", F.lit(1).cast("bigint"))
         return _with_log_columns(closures).unionByName(rows).select(*CLOSURE_LOG_COLUMNS, "copies")
-    closures = _row_by_row(_with_log_columns(closures))
+    closures = repeat_rows(_with_log_columns(closures), "copies")
     return closures.unionByName(_follow_up_rows(follow_ups)).select(*CLOSURE_LOG_COLUMNS)
 
 

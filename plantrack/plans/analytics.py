@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from plantrack.operators import approx as X
 from plantrack.operators import backlog as B
+from plantrack.operators import case_history as CH
 from plantrack.operators import closure_analytics as CA
 from plantrack.operators import closures as C
 from plantrack.operators import followups as FU
+from plantrack.operators import restatement as RS
 from plantrack.operators import snapshot_flow as SF
 from plantrack.operators import stock as ST
 from plantrack.operators import stock_settlements as SS
+from plantrack.operators import survival as SU
 from plantrack.plans.daily_run import read_closure_log
 from plantrack.schemas import CLOSURE_COLUMNS, CLOSURE_LOG_SCHEMA, DEFAULT_PLAN_DAY, DEFAULT_STOCK_DAY, REQUEST_PHASE
 from plantrack.sources import load_inputs, read_table
@@ -248,3 +251,24 @@ def closure_volume_forecast(spark: SparkSession, root: str, horizon: int = 7) ->
     inp = load_inputs(spark, root)
     history = C.closure_log_all_days(inp.backlog_snapshots, inp.follow_ups, counted=True)
     return forecast(history, inp.backlog_snapshots, horizon=horizon)
+
+
+def closure_restatement_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Closures per plan day and portfolio as reported in time and as they finally stand."""
+    return RS.closure_restatement_daily(_snapshots(spark, root))
+
+
+def request_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of requests still open after a number of days, unfinished ones counted in."""
+    return SU.request_survival_curve(_snapshots(spark, root))
+
+
+def case_phase_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Paths of cases through the workflow phases, with the cases that take each."""
+    return CH.case_phase_paths(_snapshots(spark, root))
+
+
+def case_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every case's events from all tables in order."""
+    inp = load_inputs(spark, root)
+    return CH.case_timeline(inp.backlog_snapshots, inp.plan_entries, inp.follow_ups, inp.stock_cnd)

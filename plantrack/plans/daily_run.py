@@ -30,6 +30,7 @@ from plantrack.sources import load_inputs, read_table
 Day = str | dt.date
 _ONE_DAY = dt.timedelta(days=1)
 _PROGRESS = "plan_day date, mark string"
+_CURRENT = "portfolio string, path string"
 
 
 def read_closure_log(spark: SparkSession, table_root: str, schema) -> DataFrame:
@@ -256,16 +257,21 @@ def write_portfolio_extracts(
 ) -> DataFrame:
     """Write the plan day's request lines as one extract per requested portfolio; return them.
 
-    The table ``current`` beside the extracts lists those of the latest run (portfolio, path).
-    An extract that this run did not ask for leaves the list; its folder is not deleted.
+    A run replaces all extracts of the one before: a portfolio that it no longer asks for is left
+    with an empty extract. The table ``current`` beside the extracts lists those of the latest run
+    (portfolio, path); it is written last, so a rerun after a failure empties the same ones again.
     """
     inp = load_inputs(spark, root)
     log = C.closure_log_for_day(inp.backlog_snapshots, inp.follow_ups, plan_day, counted=True)
     status = R.request_status(R.reconcile_plan(R.normalize_plan(inp.plan_entries, plan_day), log))
     extracts = R.portfolio_extracts(status, plan_day, portfolios)
+    listed = f"{out_root.rstrip('/')}/current"
+    before = []
+    if path_exists(spark, f"{listed}/_SUCCESS"):
+        before = [r.portfolio for r in spark.read.schema(_CURRENT).parquet(listed).collect()]
+    sinks.write_extracts(extracts.limit(0), out_root, [p for p in before if p not in portfolios])
     paths = sinks.write_extracts(extracts, out_root, portfolios)
-    current = spark.createDataFrame(list(paths.items()), "portfolio string, path string")
-    sinks.write_table(current.coalesce(1), f"{out_root.rstrip('/')}/current")
+    sinks.write_table(spark.createDataFrame(list(paths.items()), _CURRENT).coalesce(1), listed)
     return spark.read.schema(extracts.schema).parquet(*paths.values())
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantrack.operators import adherence as A
 from plantrack.operators import closures as C
+from plantrack.operators import plan_misses as M
 from plantrack.operators import reconcile as R
 from plantrack.plans.daily_run import read_closure_log
 from plantrack.schemas import CLOSURE_LOG_SCHEMA, DEFAULT_PLAN_DAY, EXTRACT_PORTFOLIOS
@@ -222,6 +223,15 @@ def adherence_month_pivot(
     return A.adherence_month_pivot(plan_adherence_with_history(spark, root, plan_day, closure_table))
 
 
+def plan_miss_reasons(
+    spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY, closure_table: str | None = None
+) -> DataFrame:
+    """Why each planned request that missed its plan day did so."""
+    status = request_status(spark, root, plan_day, history=True, closure_table=closure_table)
+    closures = closure_history_source(spark, root, closure_table)
+    return M.plan_miss_reasons(status, closures, read_table(spark, root, "backlog_snapshots"))
+
+
 def request_closure_propensity(spark: SparkSession, root: str, plan_day: Day = DEFAULT_PLAN_DAY) -> DataFrame:
     """Closure probability of the plan day's request lines, learnt from earlier plan days."""
     from plantrack.operators.propensity import request_closure_propensity as propensity

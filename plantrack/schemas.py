@@ -36,8 +36,12 @@ JANUARY_LABEL = "JAN"
 # The three columns that identify a backlog line across two exports.
 SNAPSHOT_KEY = ("case_id", "entered_at", "claim_no")
 
-# Default plan day of the report and default entry date of the stock filter.
+# Owner name under which a team's unassigned requests stand.
+SHARED_QUEUE = "FILA GERAL"
+
+# Default plan day of the report, the export that follows it, and default entry date of the stock filter.
 DEFAULT_PLAN_DAY = "2021-04-29"
+DEFAULT_EXPORT_DAY = "2021-04-30"
 DEFAULT_STOCK_DAY = "15/10/2019"
 
 BACKLOG_SNAPSHOTS = T.StructType(

@@ -8,11 +8,16 @@ from compare import assert_same_rows
 from conftest import duck, sf_dir
 from plantrack.operators import backlog as B
 from plantrack.operators import closure_analytics as CA
+from plantrack.operators import case_history as CH
 from plantrack.operators import followups as FU
+from plantrack.operators import plan_misses as M
+from plantrack.operators import restatement as RS
 from plantrack.operators import snapshot_flow as SF
 from plantrack.operators import stock as ST
 from plantrack.operators import stock_settlements as SS
-from plantrack.plans import analytics
+from plantrack.operators import survival as SU
+from plantrack.operators import versions as VH
+from plantrack.plans import analytics, backlog_jobs, report
 
 CASES = [
     ("backlog_daily_size", analytics.backlog_daily_size, B.BACKLOG_DAILY_SIZE_SQL),
@@ -49,6 +54,12 @@ CASES = [
     ("owner_closure_share_monthly", analytics.owner_closure_share_monthly, CA.OWNER_CLOSURE_SHARE_MONTHLY_SQL),
     ("followup_after_closure_lag", analytics.followup_after_closure_lag, CA.FOLLOWUP_AFTER_CLOSURE_LAG_SQL),
     ("plan_phase_mismatch_daily", analytics.plan_phase_mismatch_daily, B.PLAN_PHASE_MISMATCH_DAILY_SQL),
+    ("backlog_version_history", backlog_jobs.backlog_version_history, VH.BACKLOG_VERSION_HISTORY_SQL),
+    ("closure_restatement_daily", analytics.closure_restatement_daily, RS.CLOSURE_RESTATEMENT_DAILY_SQL),
+    ("request_survival_curve", analytics.request_survival_curve, SU.REQUEST_SURVIVAL_CURVE_SQL),
+    ("case_phase_paths", analytics.case_phase_paths, CH.CASE_PHASE_PATHS_SQL),
+    ("case_timeline", analytics.case_timeline, CH.CASE_TIMELINE_SQL),
+    ("plan_miss_reasons", report.plan_miss_reasons, M.PLAN_MISS_REASONS_SQL),
 ]
 
 

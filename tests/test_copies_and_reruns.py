@@ -80,6 +80,8 @@ def test_extracts_keep_order_names_and_reruns(spark, root):
         assert found == [(name, i + 1) for i in range(0 if name == "Nenhuma" else 50)]
     daily_run.write_portfolio_extracts(spark, root, out, DAY, names[:1])
     assert [r.portfolio for r in spark.read.parquet(f"{out}/current").collect()] == [names[0]]
+    left = {name: spark.read.parquet(current[name]).count() for name in names}
+    assert left[names[0]] > 0 and left[names[1]] == left[names[2]] == 0
     assert sinks.portfolio_slug("PRESTAÇÃO DE CONTAS") == "prestacao_de_contas"
 
 
