@@ -77,11 +77,15 @@ def test_a_huge_queue_is_spread_over_tasks(spark):
     plan = WP.next_day_plan(_exports(spark, lines), DAY)
     loads = {r.assigned_owner: r["count"] for r in plan.groupBy("assigned_owner").count().collect()}
     assert loads.keys() == {"Ana", "Eva", "Rui"} and sorted(loads.values()) == [14_000, 14_001, 14_001]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small tasks would be merged
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # as for tables too large to broadcast
+    before = {key: spark.conf.get(key) for key in plain}
     try:
+        for key, value in plain.items():
+            spark.conf.set(key, value)
         tasks = WP.next_day_plan(_exports(spark, lines), DAY).where("from_queue").groupBy(F.spark_partition_id()).count().collect()
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        for key, value in before.items():
+            spark.conf.set(key, value)
     assert max(r["count"] for r in tasks) < 10_000
 
 
