@@ -11,9 +11,9 @@ lengths are powers of two, as these need no padding.
 from __future__ import annotations
 
 import os
-import zlib
+from array import array
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,9 +29,10 @@ from plantrack.runtime import scratch_folder, written_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
-#: Words whose tokens a Python worker remembers, and bytes of text that it encodes at once.
-KNOWN_WORDS = 1_000_000
-TEXT_BYTES = 8 << 20
+#: Words whose tokens a Python worker remembers, words that it encodes at once, and bytes of text.
+KNOWN_WORDS, NEW_WORDS, TEXT_BYTES = 1_000_000, 5_000, 8 << 20
+#: A letter before punctuation, between which every pre-tokenizer for words cuts.
+BEFORE_MARK = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-;?@\[-`{}~])"
 
 
 class WordEncoder:
@@ -43,27 +44,30 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, list[int]] = {}
-        apart = self._ids(["ab", ",", "ba", "."])
-        if self._ids(["\n ab, \t\r ba. "]) != [sum(apart, [])]:
+        self._known: dict[str, bytes] = {}
+        apart = list(self._ids(["ab", ",", "ba", "."]))
+        if list(self._ids(["\n ab, \t\r ba. "])) != [b"".join(apart)]:
             raise ValueError("words can be encoded apart only if the tokenizer drops white space and splits off punctuation")
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        for k in range(0, len(texts), NEW_WORDS):
+            for encoding in self._tokenizer.encode_batch_fast(texts[k : k + NEW_WORDS], add_special_tokens=False):
+                yield array("i", encoding.ids).tobytes()
 
-    def encode(self, texts: pa.Array, end: int) -> pa.ListArray:
-        """The ids of each text, ``end`` last; null texts are empty."""
-        apart = pc.replace_substring_regex(pc.fill_null(texts, "").cast(pa.large_string()), "([A-Za-z])([.,;:!?])", r"\1 \2")
-        words = pc.ascii_split_whitespace(apart)
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, ``end`` after each, and the offsets at which texts begin; null texts are empty."""
+        words = pc.ascii_split_whitespace(
+            pc.replace_substring_regex(pc.fill_null(texts, "").cast(pa.large_string()), BEFORE_MARK, r"\1 \2")
+        )
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self._known]
         if len(self._known) + len(new) > KNOWN_WORDS:
             self._known, new = {}, distinct
         self._known.update(zip(new, self._ids(new)))
-        ids = [self._known[w] for w in distinct] + [[end]]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
+        ids = [self._known[w] for w in distinct] + [array("i", [end]).tobytes()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
 
         ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
         used = np.insert(coded.indices.to_numpy(), ends, len(distinct))
@@ -71,7 +75,7 @@ class WordEncoder:
         stops = np.cumsum(lengths)
         first = np.cumsum(sizes) - sizes
         tokens = flat[np.repeat(first[used] - stops + lengths, lengths) + np.arange(stops[-1])]
-        return pa.ListArray.from_arrays(np.append(0, stops[ends + np.arange(len(ends))]).astype(np.int32), tokens)
+        return tokens, np.append(0, stops[ends + np.arange(len(ends))])
 
 
 @cache
@@ -79,6 +83,11 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def _slices(tokens: np.ndarray | pa.Buffer, edges: np.ndarray) -> pa.Array:
+    """Runs of 32-bit tokens between ``edges`` as binary values, without a copy."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(tokens)])
+
+
 def encoded_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ids of each document, numbered by task: ``part``, and ``before``, the part's ids before it.
 
@@ -89,16 +98,16 @@ def encoded_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, end, _, _ in pieces(batch.column(1), TEXT_BYTES):
-                ids = _encoder(tokenizer).encode(batch.column(1)[row:end], END_OF_DOCUMENT)
-                starts = before + ids.offsets.to_numpy().astype(np.int64)
-                before = int(starts[-1])
+                tokens, edges = _encoder(tokenizer).encode(batch.column(1)[row:end], END_OF_DOCUMENT)
+                parts = pa.array(np.full(end - row, part, np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[row:end], pa.array(np.full(end - row, part, np.int32)), pa.array(starts[:-1]), pa.array(np.diff(starts)), ids],
+                    [batch.column(0)[row:end], parts, pa.array(before + edges[:-1]), pa.array(np.diff(edges)), _slices(tokens, edges)],
                     ["id", "part", "before", "tokens", "ids"],
                 )
+                before += int(edges[-1])
 
     kind = dict(docs.dtypes)[id_col]
-    return docs.select(id_col, text_col).mapInArrow(encode, f"id {kind}, part int, before bigint, tokens bigint, ids array<int>")
+    return docs.select(id_col, text_col).mapInArrow(encode, f"id {kind}, part int, before bigint, tokens bigint, ids binary")
 
 
 def cut(starts: np.ndarray, tokens: np.ndarray, total: int, size: int) -> tuple[np.ndarray, ...]:
@@ -128,9 +137,9 @@ def pack_documents(
 ) -> DataFrame:
     """Every document as the pieces that the sequences hold of it.
 
-    A piece has its document's id, ``start`` (the document's tokens before it), ``ids``,
-    ``doc_tokens`` (of the whole document, its end token included), ``sequence_id`` and ``offset``
-    in that sequence. Null and empty texts are an end token only. Rows with equal or null ids are
+    A piece has its document's id, ``start`` (the document's tokens before it), ``ids`` (32-bit
+    integers, lowest byte first), ``doc_tokens`` (of the whole document, its end token included),
+    ``sequence_id`` and ``offset`` in that sequence. Null and empty texts are an end token only. Rows with equal or null ids are
     documents of their own; other columns are left behind. An empty table gives no pieces.
     """
     encoded = encoded_documents(docs, tokenizer, id_col, text_col)
@@ -148,41 +157,31 @@ def pack_documents(
             if batch.num_rows:
                 documents, at, tokens, total, ids = batch.columns
                 run, before, number, offset = cut(at.to_numpy(), tokens.to_numpy(), total[0].as_py(), size)
-                offsets = ids.offsets.to_numpy()
-                edges = np.append(offsets[run] + before, offsets[-1]).astype(np.int32)
+                offsets = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1] // 4
+                held = _slices(ids.buffers()[2], np.append(offsets[run] + before, offsets[-1]))
                 yield pa.RecordBatch.from_arrays(
-                    [documents.take(pa.array(run)), pa.array(before), pa.ListArray.from_arrays(edges, ids.values), tokens.take(pa.array(run)), pa.array(number), pa.array(offset)],
+                    [documents.take(pa.array(run)), pa.array(before), held, tokens.take(pa.array(run)), pa.array(number), pa.array(offset)],
                     ["id", "start", "ids", "doc_tokens", "sequence_id", "offset"],
                 )
 
     kind = dict(docs.dtypes)[id_col]
-    schema = f"id {kind}, start bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint"
+    schema = f"id {kind}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
     return placed.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
     """The sequences themselves: ``ids``, and the offsets at which another document's piece begins."""
-    held = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("_held"))
-    return held.select("sequence_id", F.flatten("_held.ids").alias("ids"), F.col("_held.offset").alias("boundaries"))
+    return packed.groupBy("sequence_id").agg(
+        F.expr("listagg(ids) within group (order by offset)").alias("ids"),
+        F.sort_array(F.collect_list("offset")).alias("boundaries"),
+    )
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All ``documents`` packed, each piece with a checksum of its ids."""
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
     packed = pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), tokenizer)
-
-    def check(batches):
-        for batch in batches:
-            ids = batch.column("ids")
-            edges = ids.offsets.to_numpy()
-            tokens = ids.values.to_numpy().astype("<u4", copy=False)
-            sums = [zlib.crc32(tokens[a:b]) for a, b in zip(edges, edges[1:])]
-            at = batch.schema.get_field_index("ids")
-            lengths = pa.array(np.diff(edges).astype(np.int64))
-            yield batch.remove_column(at).append_column("length", lengths).append_column("ids_crc32", pa.array(sums, pa.int64()))
-
-    kind = dict(packed.dtypes)["doc_id"]
-    columns = f"doc_id {kind}, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, length bigint, ids_crc32 bigint"
-    return packed.mapInArrow(check, columns).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    length = (F.octet_length("ids") / 4).cast("long")
+    return packed.select(
+        "doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -27,10 +27,11 @@ def _whole(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.text(alphabet="aB's,!é́Σς \n\t\r\x0b\x1c 　1<|>.", max_size=30), st.text(max_size=20)), max_size=6))
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="aB's,!$<=é́Σς \n\t\r\x0b\x1c 　1<|>.", max_size=30), st.text(max_size=20)), max_size=6))
 def test_words_encoded_apart_equal_whole_texts(texts):
-    got = ENCODER.encode(pa.array(texts + ["it's  <|endoftext|> over\n"], pa.string()), 2).to_pylist()
-    assert got == [_whole(t) for t in texts + ["it's  <|endoftext|> over\n"]]
+    texts = texts + ["it's  <|endoftext|>, (over) a_b\n"]
+    tokens, edges = ENCODER.encode(pa.array(texts, pa.string()), 2)
+    assert [tokens[a:b].tolist() for a, b in zip(edges, edges[1:])] == [_whole(t) for t in texts]
 
 
 def test_other_tokenizers_are_refused():
@@ -79,8 +80,8 @@ def test_sequences_hold_the_documents_in_order(spark):
     texts = ["a b c d e", "f g", None, "h i j k l m n o p"]
     docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").coalesce(1)
     rows = packed_sequences(pack_documents(docs, DEFINITION, size=8)).orderBy("sequence_id").collect()
-    assert [x for r in rows for x in r.ids] == [x for t in texts for x in _whole(t)]
-    assert [len(r.ids) for r in rows] == [8, 8, 4] and rows[0].boundaries == [0, 6]
+    assert np.frombuffer(b"".join(r.ids for r in rows), "<i4").tolist() == [x for t in texts for x in _whole(t)]
+    assert [len(r.ids) for r in rows] == [32, 32, 16] and rows[0].boundaries == [0, 6]
 
 
 def test_no_documents(spark):
