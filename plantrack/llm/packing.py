@@ -60,7 +60,7 @@ class WordEncoder:
             pc.replace_substring_regex(pc.fill_null(texts, "").cast(pa.large_string()), BEFORE_MARK, r"\1 \2")
         )
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self._known]
         if len(self._known) + len(new) > KNOWN_WORDS:
             self._known, new = {}, distinct
