@@ -45,6 +45,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
+        self._ignores_case = len(set(self._ids(["Ab", "ab", "AB"]))) == 1
         apart = list(self._ids(["ab", ",", "ba", "."]))
         if list(self._ids(["\n ab, \t\r ba. "])) != [b"".join(apart)]:
             raise ValueError("words can be encoded apart only if the tokenizer drops white space and splits off punctuation")
@@ -61,9 +62,11 @@ class WordEncoder:
         )
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [w for w in distinct if w not in self._known]
+        if self._ignores_case:
+            distinct = [w.lower() if w.isascii() and w.isalpha() else w for w in distinct]
+        new = list({w for w in distinct if w not in self._known})
         if len(self._known) + len(new) > KNOWN_WORDS:
-            self._known, new = {}, distinct
+            self._known, new = {}, list(set(distinct))
         self._known.update(zip(new, self._ids(new)))
         ids = [self._known[w] for w in distinct] + [array("i", [end]).tobytes()]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
