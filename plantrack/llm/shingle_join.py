@@ -11,12 +11,17 @@ Pairs are not enumerated within a group that meets on a part. Its members are fi
 with the most central one, whose own parts are shared most widely: the text that others were
 copied from, as a rule. Only members that this leaves in different components are compared
 pair by pair.
+
+Similar sets share more than one part, as many more as parts are spare. So each set leaves out
+that many of its most common parts: of the parts that two similar sets share, the rarest is left
+out by neither. What large families of texts have in common thus rarely brings them together.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +33,10 @@ from plantrack.operators.components import component_roots
 from plantrack.runtime import release_shuffles, remove_scratch, scratch_folder, written_table
 
 WORD_TABLE = byte_table(b"\x20\x09\x0a\x0b\x0c\x0d")
-#: One part in so many is spare, so that parts with fewer bits than ``FEW`` need not be compared.
-SPARE, FEW = 8, 3
+#: There is a spare part for so many others.
+SPARE = 4
+#: Words of a sketch that are compared before the rest.
+FIRST_WORDS = 16
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -66,10 +73,15 @@ def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(ends), differ.astype(np.int64)
 
 
-def sketch_parts(found: np.ndarray, percent: int) -> np.ndarray:
-    """The keys on which a set meets similar sets of its own size band and the one below."""
+def sketch_parts(found: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """The keys on which a set meets similar sets of its own size band and the one below.
+
+    A key's lowest bit tells the two bands apart. For each of them also: how many of the set's most
+    common keys it may still leave out.
+    """
+    left_out = [0, 0]
     if not len(found) or percent == 100:  # equal sets need not meet
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), left_out
     ends, differ = _bands(percent)
     own = int(np.searchsorted(ends, len(found), "right")) - 1
     keys = []
@@ -80,15 +92,16 @@ def sketch_parts(found: np.ndarray, percent: int) -> np.ndarray:
         parts = int(differ[band]) + 1 + spare
         place = ((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)  # in order, as ``found``
         first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-        bits, count = np.zeros(parts, np.uint64), np.zeros(parts, np.int64)
+        bits, filled = np.zeros(parts, np.uint64), np.zeros(parts, bool)
         bits[place[first]] = np.bitwise_xor.reduceat(mix(found), first)
-        count[place[first]] = np.diff(np.append(first, len(found)))
+        filled[place[first]] = True
         keyed = mix(bits ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
-        # Equal parts are thin in both sets. With no more thin parts than spare ones, similar
-        # sets also share a part that is not thin.
-        thin = count < FEW
-        keys.append(keyed[~thin] if thin.sum() <= spare else keyed)
-    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+        keyed = keyed >> np.uint64(1) << np.uint64(1) | np.uint64(band & 1)
+        # Empty parts are the most common ones, and the first to leave out.
+        empty = parts - int(filled.sum())
+        keys.append(keyed[filled] if empty <= spare else keyed)
+        left_out[band & 1] = max(0, spare - empty)
+    return (np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)), left_out
 
 
 def whole_sketch(found: np.ndarray) -> np.ndarray:
@@ -107,16 +120,20 @@ def _list_array(arrays: list[np.ndarray]) -> pa.Array:
 def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
     def sketch(batches):
         for batch in batches:
-            sets, parts, ids, bits = [], [], [], []
+            sets, parts, ids, bits, spare = [], [], [], [], []
             for found in shingle_sets(batch.column(1), size):
                 sets.append(len(found))
                 ids.append(set_id(found))
-                parts.append(sketch_parts(found, percent))
+                keys, left_out = sketch_parts(found, percent)
+                parts.append(keys)
+                spare.append(left_out)
                 bits.append(whole_sketch(found))
             columns = [batch.column(0), pa.array(sets, pa.int64()), pa.array(ids, pa.int64()), *map(_list_array, (bits, parts))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_id", "bits", "parts"])
+            columns.append(pa.array(spare, pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_id", "bits", "parts", "spare"])
 
-    return texts.mapInArrow(sketch, "id bigint, n_shingles bigint, set_id bigint, bits array<bigint>, parts array<bigint>")
+    kinds = "id bigint, n_shingles bigint, set_id bigint, bits array<bigint>, parts array<bigint>, spare array<int>"
+    return texts.mapInArrow(sketch, kinds)
 
 
 def _exact_sets(texts: DataFrame, size: int) -> DataFrame:
@@ -147,7 +164,12 @@ def _possible(percent: int):
         lambda x, y: F.bit_count(x.bitwiseXOR(y)),
     )
     differ = F.aggregate(apart, F.lit(0), lambda n, x: n + x)
-    return differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+    most = (F.col("size_a") + F.col("size_b")) * (100 - percent)
+    # Some words of two sketches differ in no more bits than all do; most pairs need no other look.
+    words = [F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(FIRST_WORDS)]
+    first = reduce(operator.add, [F.coalesce(word, F.lit(0)) for word in words])
+    soon = (F.size("bits_a") != F.size("bits_b")) | (first * (100 + percent) <= most)
+    return soon & (differ * (100 + percent) <= most)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, owners: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
@@ -183,7 +205,7 @@ def similar_text_groups(
     folder = scratch_folder(spark, "shingle-join")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = written_table(_sketches(texts, shingle_words, percent), f"{folder}/sketches")
-    slim = written_table(sketches.select("id", "n_shingles", "set_id", "bits"), f"{folder}/documents")
+    slim = written_table(sketches.drop("parts"), f"{folder}/documents")
 
     same_part = Window.partitionBy("part")
     met = (
@@ -204,9 +226,14 @@ def similar_text_groups(
 
     owners = written_table(
         slim.join(met.select("set_id").distinct(), "set_id")
-        .groupBy("set_id").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits")),
+        .groupBy("set_id").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits"), F.first("spare").alias("spare")),
         f"{folder}/owners",
     )
+    band = F.col("part").bitwiseAND(1)
+    commonest = Window.partitionBy("set_id", band).orderBy(F.desc("members"), "part")
+    met = met.join(owners.select("set_id", "spare"), "set_id").withColumn("rank", F.row_number().over(commonest))
+    met = written_table(met.where(F.col("rank") > F.get("spare", band.cast("int"))).select("part", "set_id", "members"), f"{folder}/rare")
+    release_shuffles(spark)
     wholes = owners.select("set_id", "size", "bits")
     named = lambda table, end: table.select(*(F.col(c).alias(f"{c}_{end}") for c in ("set_id", "size", "bits")))
     pair = (F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))

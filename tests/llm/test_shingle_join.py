@@ -57,6 +57,24 @@ def test_groups_equal_comparing_every_pair(spark, size, percent):
     assert len(got) == len(rows)
 
 
+def test_a_large_family_around_the_threshold(spark):
+    """Copies of one text, each with changes of its own: most pairs are just not similar, a few are."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    rows = []
+    for k in range(150):
+        copy = list(base)
+        for at in rng.sample(range(400), 11 + k % 7):
+            copy[at] = f"v{rng.randrange(10**6)}"
+        rows.append((k, " ".join(copy)))
+    for k in range(0, 150, 15):  # closer relatives of some
+        rows.append((1000 + k, rows[k][1].replace("w1", "u1", 3)))
+    wanted = expected(rows, 5, 80)
+    assert 50 < len({root for _, _, root in wanted}) < 160
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {tuple(r) for r in similar_text_groups(docs, 5, 80).collect()} == wanted
+
+
 def test_missing_ids_repeated_rows_and_no_rows(spark):
     text = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text), (3, None)], "doc_id long, text string")
