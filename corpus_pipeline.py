@@ -7,6 +7,8 @@ executor never sends the work back by more than one stage.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,20 +23,36 @@ from plantrack.runtime import scratch_folder, written_table
 LEAST_SCORE = 0.5
 #: Benchmark items of fewer words also occur by chance.
 PHRASE_WORDS = 10
+#: Documents that travel to a Python worker at once. Texts are long; Spark's usual 10,000 of them take much memory.
+BATCH_DOCUMENTS = 1_000
+
+
+def in_small_batches(stage):
+    """Let a stage's Python workers get few documents at a time. The session keeps the setting."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+        return stage(spark, docs, tables)
+
+    return run_stage
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose text is recognisably in one of the corpus's languages."""
     known = identify_languages(docs, train_language_model(docs))
     return known.where((F.col("language.code") != UNKNOWN) & (F.col("language.score") >= LEAST_SCORE)).drop("language")
 
 
+@in_small_batches
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without lines that three or more of them share; emptied ones go."""
     left = without_shared_lines(docs).where("lines.dropped = 0 or trim(text) != ''").drop("lines")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@in_small_batches
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The first document of each group of similar ones; those without an id stay."""
     groups = similar_text_groups(docs.select("doc_id", "text"), shingle_words=5, percent=80)
@@ -42,6 +60,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
+@in_small_batches
 def drop_test_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item and do not mostly consist of a short one."""
     items = spark.read.parquet(f"{tables}/benchmark.parquet")
