@@ -66,7 +66,9 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
     items = spark.read.parquet(f"{tables}/benchmark.parquet")
     n_words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     left = mark_test_passages(docs, items.where(n_words >= PHRASE_WORDS), PHRASE_WORDS).where(F.size("test_passages.spans") == 0)
-    marked = mark_test_passages(left.drop("test_passages"), items.where(n_words < PHRASE_WORDS), PHRASE_WORDS)
+    # Written in between, as two searches in one task would keep twice as many Python workers.
+    left = written_table(left.drop("test_passages"), scratch_folder(spark, "without-passages"))
+    marked = mark_test_passages(left, items.where(n_words < PHRASE_WORDS), PHRASE_WORDS)
     mostly = F.exists("test_passages.spans", lambda s: 2 * (s.end_word - s.first_word) > F.col("test_passages.n_words"))
     return marked.where(~mostly).drop("test_passages")
 
