@@ -11,6 +11,7 @@ was: same separators, letter case and check digit, a name of the same gender and
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,25 +23,23 @@ from plantrack.runtime import scratch_folder, written_table
 MALE = ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "г-н", "господин"]
 FEMALE = ["Mrs", "Ms", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа", "госпожа"]
 EITHER = ["Dr", "Prof"]
-# Given names to draw from, by gender and script.
-GIVEN = {
-    "m latin": ["Adrian", "Bruno", "Carlos", "Daniel", "Emil", "Felix", "Hugo", "Jonas", "Lucas", "Martin", "Oscar", "Victor"],
-    "f latin": ["Alice", "Bianca", "Clara", "Diana", "Emma", "Flora", "Helena", "Julia", "Laura", "Marta", "Nora", "Vera"],
-    "e latin": ["Alex", "Andrea", "Charlie", "Dominique", "Kim", "Noa", "Robin", "Sascha"],
-    "m cyrillic": ["Антон", "Борис", "Виктор", "Денис", "Иван", "Марк", "Олег", "Роман"],
-    "f cyrillic": ["Алла", "Вера", "Дарья", "Елена", "Инна", "Мария", "Нина", "Ольга"],
-    "e cyrillic": ["Саша", "Женя", "Валя", "Слава"],
+# Syllables of the names to draw, by script, and the endings of given names by gender ("e": not told).
+SYLLABLES = {
+    "latin": "ba del fa gar hol jo kem lin lo mar mi nes no or pel ra ran sol ta tam ver vi wen zo".split(),
+    "cyrillic": "ба вел гор дан жек зим ка кор ла лан ма мир не нов ол пет ра рос са сел та том фе яр".split(),
 }
-# Syllables of family names, by script.
-FAMILY = {
-    "latin": "ba del for gar hol kem lin mar nes or pel ran sol tam ver wen".split(),
-    "cyrillic": "ба вел гор дан жек зим кор лан мир нов пет рос сел том".split(),
+ENDINGS = {
+    "latin": {"m": "bert do mus nel rik ton vin".split(), "f": "lia lina na netta rina ssa via".split(), "e": "cy ly mi ney ris sy xi".split()},
+    "cyrillic": {"m": "дим ил кар лан мир рий слав".split(), "f": "дия лина на рина сия тта яна".split(), "e": "ки ли ни си ша ши ми".split()},
 }
 
 # Initials can stand before each word of a name; a possessive 's is not part of it.
 _INITIALS = r"(?:\p{Lu}\.[ -]?)*"
 _NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L}{2}))+"
-_ADDRESS = rf"(?:(?:{'|'.join(MALE + FEMALE + EITHER)})(?:\. ?| ))+"
+# "M." is a form of address only before two names, as it also ends sentences.
+_ADDRESS = rf"(?:(?:(?:{'|'.join(MALE + FEMALE + EITHER)})(?:\. ?| ))+|M\. (?={_NAME} {_NAME}))"
+# Small words that belong to a family name: more of them can follow a form of address than a given name.
+_PARTICLES, _INNER = (rf"(?:(?:{words}) )*" for words in ("von|van|der|den|zu|af|de|du|di|da|del|della|la|le", "von|van|der|den|zu|af"))
 # Phone numbers without a country code, by their groups of digits. Years rule out some that are dates.
 _GAP = r"(?: ?[/-] ?|[ .])"
 _NATIONAL = [
@@ -54,15 +53,15 @@ _NATIONAL = [
 ]
 FORMS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "token": r"(?<![\p{L}\d])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\d])",
+    "token": r"(?<![\p{L}\d])(?:(?=[a-f]*\d)[0-9a-f]{32,}|(?=[A-F]*\d)[0-9A-F]{32,})(?![\p{L}\d])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\) ?)\d{2,8}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
     rf"|(?<!\d)(?<!\d[.,:/-])(?:{'|'.join(_NATIONAL)})(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?<!\p{{L}}){_ADDRESS}{_INITIALS}{_NAME}(?: {_INITIALS}{_NAME})*",
+    "name": rf"(?<!\p{{L}}){_ADDRESS}{_PARTICLES}{_INITIALS}{_NAME}(?: {_INNER}{_INITIALS}{_NAME})*",
 }
 ENTITY = "|".join(FORMS.values())
-NAME_KINDS = [f"given {group}" for group in GIVEN] + [f"family {script}" for script in FAMILY]
+NAME_KINDS = [f"{place} {script}" for place in ("given", "family") for script in SYLLABLES]
 CAPITALS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 
 
@@ -73,9 +72,8 @@ def _kind(mention: Column) -> Column:
     return out
 
 
-def _unit(kind: Column | str, key: Column) -> Column:
-    kind = F.lit(kind) if isinstance(kind, str) else kind
-    return F.struct(kind.alias("kind"), key.alias("key"))
+def _unit(kind: Column, key: Column, gender: Column) -> Column:
+    return F.struct(kind.alias("kind"), key.alias("key"), gender.alias("gender"))
 
 
 def _without_address(mention: Column) -> Column:
@@ -83,14 +81,14 @@ def _without_address(mention: Column) -> Column:
 
 
 def _name_units(mention: Column) -> Column:
-    """Given names with their gender and script, if there are several names, and a family name."""
+    """Given names by script, if there are several names, and a family name, with the gender that the address tells."""
     words = F.regexp_extract_all(_without_address(mention), F.lit(_NAME), F.lit(0))
     address = F.regexp_extract(mention, r"^[^ .]+", 0)
-    gender = F.when(address.isin(MALE), "m").when(address.isin(FEMALE), "f").otherwise("e")
+    gender = F.when(address.isin([*MALE, "M"]), "m").when(address.isin(FEMALE), "f").otherwise("e")
     script = F.when(F.element_at(words, -1).rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     last = F.size(words) - 1
     return F.transform(words, lambda word, k: _unit(
-        F.when(k == last, F.concat(F.lit("family "), script)).otherwise(F.concat(F.lit("given "), gender, F.lit(" "), script)), F.lower(word)
+        F.concat(F.when(k == last, "family ").otherwise("given "), script), F.lower(word), F.when(k == last, "e").otherwise(gender)
     ))
 
 
@@ -107,7 +105,7 @@ def _units(mention: Column) -> Column:
     kind = _kind(mention)
     number = kind.isin("phone", "card")
     key = F.when(number, F.regexp_replace(mention, r"\D", "")).otherwise(F.lower(mention))
-    return F.when(kind == "name", _name_units(mention)).otherwise(F.array(_unit(kind, key)))
+    return F.when(kind == "name", _name_units(mention)).otherwise(F.array(_unit(kind, key, F.lit("e"))))
 
 
 def _random(seed: Column, k: Column, below: int) -> Column:
@@ -139,27 +137,35 @@ def _luhn(digits: Column) -> Column:
 
 
 def _drawn(key: str, attempt: int) -> Column:
-    """The ``attempt``-th draw for a unit (columns ``kind`` and ``key``)."""
+    """The ``attempt``-th draw for a unit (columns ``kind``, ``key`` and ``gender``)."""
     # A keyed digest: without the key, replacements do not lead back to values.
     seed = F.sha2(F.concat_ws("\0", F.lit(key), "kind", "key", F.lit(str(attempt))), 256)
     zero, at = F.lit(0), F.instr("key", "@")
     email = F.concat(_each_letter(F.substr("key", F.lit(1), at), seed), _each_letter(F.lit("mailhost"), F.reverse(seed)), F.lit(".example"))
-    token = F.substr(F.concat(seed), F.lit(1), F.length("key"))
+    digests = F.transform(F.sequence(F.lit(0), F.expr("(length(key) - 1) div 64")), lambda k: F.sha2(F.concat(seed, k.cast("string")), 256))
+    token = F.substr(F.array_join(digests, ""), F.lit(1), F.length("key"))
     ip = F.concat_ws(".", _random(seed, zero, 15) + 240, *(_random(seed, F.lit(k), 256) for k in (1, 2, 3)))
     number = F.concat(F.substr("key", F.lit(1), F.lit(1)), _each_letter(F.substr("key", F.lit(2)), seed))
     open_card = F.concat(F.substr(number, F.lit(1), F.length("key") - 1), F.lit("0"))
     card = F.concat(F.substr(number, F.lit(1), F.length("key") - 1), F.pmod(_luhn(F.col("key")) - _luhn(open_card), F.lit(10)))
     out = F.when(F.col("kind") == "email", email).when(F.col("kind") == "token", token)
     out = out.when(F.col("kind") == "ip", ip).when(F.col("kind") == "phone", number).when(F.col("kind") == "card", card)
-    for group, names in GIVEN.items():  # later draws join several names, so they never run out
-        out = out.when(F.col("kind") == f"given {group}", F.concat_ws("-", *(_pick(names, seed, F.lit(k)) for k in range(1 + attempt // 2))))
-    for script, syllables in FAMILY.items():
-        out = out.when(F.col("kind") == f"family {script}", F.initcap(F.concat(*(_pick(syllables, seed, F.lit(k)) for k in range(3 + attempt // 2)))))
+    for script, syllables in SYLLABLES.items():  # later draws are longer, so names never run out
+        drawn = [_pick(syllables, seed, F.lit(k)) for k in range(3 + attempt // 2)]
+        ending = F.lit("")
+        for gender, endings in ENDINGS[script].items():
+            ending = F.when(F.col("gender") == gender, _pick(endings, seed, F.lit(-1))).otherwise(ending)
+        short = F.when(_random(seed, F.lit(-2), 4) > 0, drawn[0]).otherwise("")
+        out = out.when(F.col("kind") == f"given {script}", F.initcap(F.concat(short, *drawn[1:], ending)))
+        out = out.when(F.col("kind") == f"family {script}", F.initcap(F.concat(*drawn)))
     return out
 
 
 def assign_replacements(units: DataFrame, key: str) -> DataFrame:
-    """``(kind, key, replacement)`` for distinct units: no two alike, none a unit itself."""
+    """``(kind, key, replacement)`` for distinct units: no two alike, none a unit itself.
+
+    ``units`` has ``kind``, ``key`` and ``gender``; only given names go by the gender (m, f, or e for either).
+    """
     folder = scratch_folder(units.sparkSession, "surrogates")
     units = written_table(units, f"{folder}/units")
     originals = units.select("kind", F.col("key").alias("lowered"))
@@ -236,7 +242,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         .select("text_hash", F.explode(_units(F.col("mention"))).alias("unit")).select("text_hash", "unit.*").distinct()
     )
     mentions = written_table(mentions, f"{scratch_folder(docs.sparkSession, 'mentions')}/mentions")
-    replacements = assign_replacements(mentions.select("kind", "key").distinct(), key)
+    # A name has one gender in the whole corpus, whatever form of address it has in a text.
+    more = F.sum(F.when(F.col("gender") == "m", 1).when(F.col("gender") == "f", -1).otherwise(0))
+    gender = F.when(more > 0, "m").when(more < 0, "f").otherwise("e").alias("gender")
+    replacements = assign_replacements(mentions.groupBy("kind", "key").agg(gender), key)
     entry = F.struct(F.concat_ws(" ", "kind", "key"), "replacement")
     known = (
         mentions.join(replacements, ["kind", "key"])
@@ -262,6 +271,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
 
 
 def documents_with_surrogates(spark, tables: str) -> DataFrame:
-    """The ``documents`` with personal data replaced."""
+    """The ``documents`` with personal data replaced.
+
+    The secret is the session's ``spark.plantrack.surrogateKey``; without one, each run draws its own.
+    """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return replace_personal_data(docs, key=spark.conf.get("spark.plantrack.surrogateKey", "unset"))
+    return replace_personal_data(docs, key=spark.conf.get("spark.plantrack.surrogateKey", None) or secrets.token_hex(32))

@@ -83,9 +83,27 @@ def test_names_are_replaced_wherever_the_text_repeats_them(spark):
     assert not re.search("Martin Luther|King|Luther|Smith|Weber", two) and other == (texts[2], 0)
 
 
+def test_one_person_keeps_one_name_whatever_the_form_of_address(spark):
+    (text, n), (other, _) = run(spark, ["Frau Anna Schmidt came. Later Dr Anna Schmidt left.", "M. Jean Dupont et Mme Marie Dupont. Herr von Braun."])
+    made = re.fullmatch(r"Frau (\w+ \w+) came\. Later Dr (\w+ \w+) left\.", text)
+    assert made and n == 2 and made[1] == made[2] and not re.search("Anna|Schmidt", text)
+    made = re.fullmatch(r"M\. (\w+) (\w+) et Mme (\w+) (\w+)\. Herr von (\w+)\.", other)
+    assert made and made[2] == made[4] and not re.search("Jean|Dupont|Marie|Braun", other)
+
+
+def test_tokens_of_any_length_are_replaced(spark):
+    token = "0f9a" * 32
+    (text, n), = run(spark, [f"key {token} end"])
+    assert n == 1 and re.fullmatch("key [0-9a-f]{128} end", text) and token not in text
+
+
 def test_replacements_are_distinct_and_new(spark):
-    names = spark.range(300).select(F.lit("given f latin").alias("kind"), F.concat(F.lit("name"), "id").alias("key"))
-    real = spark.createDataFrame([("given f latin", "emma"), ("given f latin", "clara")], "kind string, key string")
+    """10,000 given names of each script, and two that are draws for others: no two alike, no patchwork."""
+    names = spark.range(10_000).select(F.concat(F.lit("name"), "id").alias("key"), F.element_at(F.array(*map(F.lit, "mfe")), (F.col("id") % 3 + 1).cast("int")).alias("gender"))
+    names = names.crossJoin(spark.createDataFrame([("given latin",), ("given cyrillic",)], "kind string")).select("kind", "key", "gender")
+    first = assign_replacements(names, "k").where("kind = 'given latin'").orderBy("key").limit(2).collect()
+    real = spark.createDataFrame([("given latin", r.replacement.lower(), "f") for r in first], names.schema)
     got = assign_replacements(names.union(real), "k").collect()
     made = {r.replacement for r in got}
-    assert len(got) == len(made) == 302 and not made & {"Emma", "Clara"}
+    assert len(got) == len(made) == 20_002 and not made & {r.replacement for r in first}
+    assert all(re.fullmatch(r"[A-ZА-Я][a-zа-яё]{3,16}", name) for name in made)
