@@ -52,8 +52,11 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _compressor(records: list[bytes]) -> tuple[zstandard.ZstdCompressor, list[bytes]]:
-    """A compressor for an archive and its leading frame; too few records need no dictionary."""
+def _compressor(records: list[bytes]) -> tuple[zstandard.ZstdCompressor, bytes]:
+    """A compressor for an archive and its leading frame.
+
+    Where the records are too few to train a dictionary, their own text serves as one.
+    """
     sample, size = [], 0
     for record in records:
         sample.append(record[:DICTIONARY_BYTES])
@@ -63,9 +66,10 @@ def _compressor(records: list[bytes]) -> tuple[zstandard.ZstdCompressor, list[by
     try:
         dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, size // 8), sample)
     except zstandard.ZstdError:
-        return zstandard.ZstdCompressor(), []
+        text = b"".join(sample)[:DICTIONARY_BYTES]
+        dictionary = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     frame = struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary.as_bytes()
-    return zstandard.ZstdCompressor(dict_data=dictionary), [frame]
+    return zstandard.ZstdCompressor(dict_data=dictionary), frame
 
 
 def write_archives(
@@ -106,7 +110,8 @@ def write_archives(
             frames: list[bytes] = []
             if compressor is None and len(batch):
                 records = list(records)
-                compressor, frames = _compressor(records)
+                compressor, dictionary = _compressor(records)
+                frames.append(dictionary)
             for record in records:
                 frames.append(compressor.compress(record))
                 if len(frames) == 500:

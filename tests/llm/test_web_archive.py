@@ -44,3 +44,12 @@ def test_no_pages_and_pages_without_an_id(spark, tmp_path):
     assert got == {(None, "response", None), (None, "revisit", 1), (1, "response", None)}
     write_archives(pages.limit(0), f"{tmp_path}/b")
     assert read_archives(spark, f"{tmp_path}/b").collect() == []
+
+
+@pytest.mark.parametrize("pages", [1, 2])
+def test_small_archives_have_a_dictionary(spark, tmp_path, pages):
+    rows = [(i, "u", f"page {i}") for i in range(pages)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/a")
+    files = [p.read_bytes() for p in (tmp_path / "a").glob("*.warc.zst")]
+    assert files and all(int.from_bytes(f[:4], "little") == DICTIONARY_FRAME for f in files if f)
+    assert sorted(bytes(r.payload) for r in read_archives(spark, f"{tmp_path}/a").collect()) == [r[2].encode() for r in rows]
