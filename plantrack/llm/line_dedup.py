@@ -1,8 +1,8 @@
 """Drop lines that many documents share, with an index that follows additions and deletions.
 
 The index has two parts. An exact table holds a reference for each document and line, as rows
-that add or take back one; it counts each line's documents. Cuckoo filters, sharded by line,
-hold the lines that enough documents share. Texts are read against the filters first, so only
+that add or take back one; the lines that enough documents share are counted from it, once for
+each change. Cuckoo filters, sharded by line, hold those lines too. Texts are read against the filters first, so only
 lines that are probably shared are looked up in the exact table. A deletion takes references
 back and lines out of the filters, after which texts read as if the document had never been
 there.
@@ -23,8 +23,12 @@ from plantrack.runtime import scratch_folder, written_table
 SPACE = " \t\n\v\f\r"
 REFERENCE = "line binary, id bigint, change int"
 FILTER = "shard int, filter binary"
+SHARED = "line binary, documents bigint, keeper bigint"
 #: Each shard's filter goes to so many tasks, which share the shard's lines.
 SPREAD = 32
+#: Lines with more than this part of all references are looked up in a broadcast table, which
+#: has fewer rows than this. Its rows would otherwise meet in one task for each line.
+COMMON = 100_000
 
 
 def line_key(line: str, shortest: int) -> bytes | None:
@@ -46,6 +50,7 @@ class LineIndex:
         self.shortest, self.documents, self.version = shortest, documents, 0
         self.references = spark.createDataFrame([], REFERENCE)
         self.filters = spark.createDataFrame([], FILTER)
+        self.shared = spark.createDataFrame([], SHARED)
 
     def _lines(self, docs: DataFrame) -> DataFrame:
         """Each document's keys, once each."""
@@ -65,23 +70,22 @@ class LineIndex:
 
         return docs.mapInArrow(keys, "line binary, id bigint")
 
-    def _counts(self, references: DataFrame) -> DataFrame:
-        """Each line's number of documents and the largest of them."""
-        live = references.groupBy("line", "id").agg(F.sum("change").alias("held")).where("held > 0")
-        return live.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("keeper"))
+    def _count(self) -> DataFrame:
+        """The shared lines, with their number of documents and the largest of them."""
+        live = self.references.groupBy("line", "id").agg(F.sum("change").alias("held")).where("held > 0")
+        counts = live.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("keeper"))
+        return counts.where(F.col("documents") >= self.documents)
 
     def _shard(self):
         return F.pmod(F.xxhash64("line"), F.lit(self.shards)).cast("int")
 
     def _change(self, changes: DataFrame) -> None:
         self.version += 1
-        changes = written_table(changes, f"{self.folder}/references-{self.version}")
-        before = self._counts(self.references.join(changes.select("line").distinct(), "line", "left_semi"))
-        self.references = self.references.unionAll(changes)
-        after = self._counts(self.references.join(changes.select("line").distinct(), "line", "left_semi"))
-        shared = lambda t, name: t.where(F.col("documents") >= self.documents).select("line", F.lit(True).alias(name))
+        self.references = self.references.unionAll(written_table(changes, f"{self.folder}/references-{self.version}"))
+        before, self.shared = self.shared, written_table(self._count(), f"{self.folder}/shared-{self.version}")
+        flag = lambda t, name: t.select("line", F.lit(True).alias(name))
         turned = (
-            shared(after, "now").join(shared(before, "then"), "line", "full_outer").where("now is null or then is null")
+            flag(self.shared, "now").join(flag(before, "then"), "line", "full_outer").where("now is null or then is null")
             .select(self._shard().alias("shard"), F.xxhash64("line").alias("key"), F.col("now").isNotNull().alias("now"))
         )
 
@@ -134,6 +138,17 @@ class LineIndex:
         together = filters.unionAll(rows).repartition("shard", "part")
         return together.sortWithinPartitions("shard", F.col("filter").isNull()).mapInArrow(probe, "line binary, id bigint")
 
+    def _keepers(self, lines: DataFrame) -> DataFrame:
+        """``lines`` with the document that keeps each; lines that are not shared go."""
+        common = F.col("documents") * COMMON > self.references.count()
+        keepers = lambda t, line, keeper: t.select(F.col("line").alias(line), F.col("keeper").alias(keeper))
+        found = lines.join(F.broadcast(keepers(self.shared.where(common), "line", "common keeper")), "line", "left")
+        # Rows found already get a longer key: it equals no line and spreads them over all tasks.
+        spread = F.concat("line", F.col("id").cast("string").cast("binary"))
+        found = found.withColumn("rare line", F.when(F.col("common keeper").isNull(), F.col("line")).otherwise(spread))
+        found = found.join(keepers(self.shared.where(~common), "rare line", "rare keeper"), "rare line", "left")
+        return found.select("line", "id", F.coalesce("common keeper", "rare keeper").alias("keeper")).where("keeper is not null")
+
     def drop_shared_lines(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``docs`` without their shared lines, except in the largest document that holds each.
 
@@ -142,9 +157,8 @@ class LineIndex:
         line and stays as it is. Rows without an id stay whole.
         """
         texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        shared = self._counts(self.references).where(F.col("documents") >= self.documents)
         drops = (
-            self._probable(self._lines(texts)).join(shared, "line").where("id < keeper")
+            self._keepers(self._probable(self._lines(texts))).where("id < keeper")
             .groupBy("id").agg(F.collect_set("line").alias("drops"))
         )
         drops = written_table(drops, f"{scratch_folder(self.spark, 'line-drops')}/drops")

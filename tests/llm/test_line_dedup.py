@@ -1,12 +1,15 @@
 """Shared lines dropped, against a plain count. All texts are made up."""
 
+import hashlib
 import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
+from plantrack.llm import line_dedup
 from plantrack.llm.cuckoo import CuckooFilter
-from plantrack.llm.line_dedup import LineIndex, without_shared_lines
+from plantrack.llm.line_dedup import LineIndex, document_lines, without_shared_lines
 from plantrack.runtime import scratch_folder
 
 
@@ -41,11 +44,22 @@ def result(df):
     return sorted(((r.doc_id, r.text, r.lines.total, r.lines.dropped) for r in df.collect()), key=repr)
 
 
-def test_lines_equal_a_plain_count(spark):
+@pytest.mark.parametrize("common", [1, 20, 100_000])
+def test_lines_equal_a_plain_count(spark, monkeypatch, common):
+    """Whether no line, some lines or every line counts as a very common one."""
+    monkeypatch.setattr(line_dedup, "COMMON", common)
     docs = spark.createDataFrame(rows(), "doc_id long, text string").repartition(3)
     assert result(without_shared_lines(docs, 40)) == expected(rows())
 
 
+def test_report_of_documents(spark, tmp_path):
+    made = [*rows(), (600, "A long line of a long text.\n" * 50_000)]
+    spark.createDataFrame(made, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = [(r.doc_id, r.n_lines, r.n_dropped, r.kept_sha256) for r in document_lines(spark, str(tmp_path)).collect()]
+    want = [(i, n, dropped, hashlib.sha256((text or "").encode()).hexdigest()) for i, text, n, dropped in expected(made)]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_deletion_undoes_addition(spark):
     made = [r for r in rows(60) if r[0] is not None][:-1]
     docs = spark.createDataFrame(made, "doc_id long, text string")
