@@ -1,7 +1,7 @@
 """Replace personal data in texts with made-up values of the same kind.
 
-E-mail addresses, phone, card and IP numbers, access tokens, and names after a form of
-address are found by their form; in a text that holds such a name, its words are also found
+E-mail addresses, phone, card, bank account and social security numbers, IP addresses, access
+tokens and keys, and names after a form of address are found by their form; in a text that holds such a name, its words are also found
 where they stand alone. Each distinct value gets one replacement, drawn from a keyed
 hash, so the same person stays the same throughout the corpus. Draws that meet, or that equal
 a value found in the corpus, are drawn again: different values stay different and no
@@ -23,6 +23,8 @@ from plantrack.runtime import scratch_folder, written_table
 MALE = ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "г-н", "господин"]
 FEMALE = ["Mrs", "Ms", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа", "госпожа"]
 EITHER = ["Dr", "Prof"]
+# Names that also start sentences or tell months: they are names only right after a form of address.
+ORDINARY = ["april", "august", "can", "do", "june", "may", "will"]
 # Syllables of the names to draw, by script, and the endings of given names by gender ("e": not told).
 SYLLABLES = {
     "latin": "ba del fa gar hol jo kem lin lo mar mi nes no or pel ra ran sol ta tam ver vi wen zo".split(),
@@ -51,9 +53,16 @@ _NATIONAL = [
     r"\(0[1-9]\d{0,3}\) ?\d{3,8}(?:[ -]\d{2,5}){0,3}",  # (0221) 123456
     r"00[1-9]\d{1,2}[ -]\d{2,4}[ /-]\d{5,8}",  # 0049 30 1234567
 ]
+# What access keys of well-known services start with, by the characters that follow.
+_CAPITAL_KEYS = "AKIA|ASIA"
+_MIXED_KEYS = "gh[opsur]_|github_pat_|glpat-|sk-|sk_live_|sk_test_|pk_live_|xox[abprs]-|AIza"
 FORMS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "token": r"(?<![\p{L}\d])(?:(?=[a-f]*\d)[0-9a-f]{32,}|(?=[A-F]*\d)[0-9A-F]{32,})(?![\p{L}\d])",
+    "access key": rf"(?<![\w-])(?:(?:{_CAPITAL_KEYS})[A-Z0-9]{{16}}|(?:{_MIXED_KEYS})(?=[A-Za-z_-]*\d)[\w-]{{20,}})(?![\w-])",
+    "iban": r"(?<![\p{L}\d])[A-Z]{2}\d\d(?=(?: ?[A-Z0-9]){11,30}(?![\p{L}\d]))(?=(?:[A-Z ]*\d){7})(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\d])",
+    "ipv6": r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    "social security": r"(?<!\d)(?<!\d[.,:/-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\) ?)\d{2,8}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
     rf"|(?<!\d)(?<!\d[.,:/-])(?:{'|'.join(_NATIONAL)})(?!\d)",
@@ -61,6 +70,7 @@ FORMS = {
     "name": rf"(?<!\p{{L}}){_ADDRESS}{_PARTICLES}{_INITIALS}{_NAME}(?: {_INNER}{_INITIALS}{_NAME})*",
 }
 ENTITY = "|".join(FORMS.values())
+NUMBERS = ["phone", "card", "social security"]
 NAME_KINDS = [f"{place} {script}" for place in ("given", "family") for script in SYLLABLES]
 CAPITALS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 
@@ -95,6 +105,7 @@ def _name_units(mention: Column) -> Column:
 def _entities(names: Column) -> Column:
     """The pattern of what to replace in a text that holds these names (in lower case)."""
     # In reverse order, a name comes before any shorter one that it starts with.
+    names = F.array_except(names, F.array(*map(F.lit, ORDINARY)))
     known = F.array_join(F.sort_array(names, asc=False), "|")
     word = F.concat(F.lit(rf"{_INITIALS}(?=\p{{Lu}})(?iu:"), known, F.lit(r")(?!\p{L})"))
     return F.when(F.size(names) > 0, F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})"), word, F.lit("(?: "), word, F.lit(")*"))).otherwise(ENTITY)
@@ -103,8 +114,8 @@ def _entities(names: Column) -> Column:
 def _units(mention: Column) -> Column:
     """What a mention holds, as kinds and keys that do not depend on how it is written."""
     kind = _kind(mention)
-    number = kind.isin("phone", "card")
-    key = F.when(number, F.regexp_replace(mention, r"\D", "")).otherwise(F.lower(mention))
+    key = F.when(kind.isin(NUMBERS), F.regexp_replace(mention, r"\D", "")).when(kind == "iban", F.replace(mention, F.lit(" "), F.lit("")))
+    key = key.when(kind == "access key", mention).otherwise(F.lower(mention))
     return F.when(kind == "name", _name_units(mention)).otherwise(F.array(_unit(kind, key, F.lit("e"))))
 
 
@@ -117,11 +128,12 @@ def _pick(words: list[str], seed: Column, k: Column) -> Column:
 
 
 def _each_letter(text: Column, seed: Column) -> Column:
-    """A random letter for each letter and a digit for each digit; the rest stays."""
+    """A random letter of the same case for each letter and a digit for each digit; the rest stays."""
     letters, digits = [F.lit("abcdefghijklmnopqrstuvwxyz"), F.lit("0123456789")]
     return F.array_join(F.transform(
         F.split(text, ""),
         lambda c, k: F.when(c.rlike(r"\d"), F.substr(digits, _random(seed, k, 10) + 1, F.lit(1)))
+        .when(c.rlike(r"\p{Lu}"), F.upper(F.substr(letters, _random(seed, k, 26) + 1, F.lit(1))))
         .when(c.rlike(r"\p{L}"), F.substr(letters, _random(seed, k, 26) + 1, F.lit(1))).otherwise(c),
     ), "")
 
@@ -136,6 +148,14 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """An account number with its country and the check digits that make it valid."""
+    digit = lambda c: F.when(c.rlike(r"\d"), c).otherwise((F.ascii(c) - 55).cast("string"))
+    digits = F.array_join(F.transform(F.split(F.concat(account, country, F.lit("00")), ""), digit), "")
+    rest = F.aggregate(F.split(digits, ""), F.lit(0), lambda total, c: (total * 10 + c.cast("int")) % 97)
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+
+
 def _drawn(key: str, attempt: int) -> Column:
     """The ``attempt``-th draw for a unit (columns ``kind``, ``key`` and ``gender``)."""
     # A keyed digest: without the key, replacements do not lead back to values.
@@ -149,7 +169,13 @@ def _drawn(key: str, attempt: int) -> Column:
     open_card = F.concat(F.substr(number, F.lit(1), F.length("key") - 1), F.lit("0"))
     card = F.concat(F.substr(number, F.lit(1), F.length("key") - 1), F.pmod(_luhn(F.col("key")) - _luhn(open_card), F.lit(10)))
     out = F.when(F.col("kind") == "email", email).when(F.col("kind") == "token", token)
-    out = out.when(F.col("kind") == "ip", ip).when(F.col("kind") == "phone", number).when(F.col("kind") == "card", card)
+    # Both kinds of address are from ranges that no machine has.
+    ipv6 = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substr(seed, F.lit(k), F.lit(4))) for k in range(1, 25, 4)))
+    prefix = F.regexp_extract("key", f"^(?:{_CAPITAL_KEYS}|{_MIXED_KEYS})", 0)
+    access_key = F.concat(prefix, _each_letter(F.substr("key", F.length(prefix) + 1), seed))
+    iban = _iban(F.substr("key", F.lit(1), F.lit(2)), _each_letter(F.substr("key", F.lit(5)), seed))
+    out = out.when(F.col("kind") == "ip", ip).when(F.col("kind") == "ipv6", ipv6).when(F.col("kind") == "card", card)
+    out = out.when(F.col("kind").isin(NUMBERS), number).when(F.col("kind") == "access key", access_key).when(F.col("kind") == "iban", iban)
     for script, syllables in SYLLABLES.items():  # later draws are longer, so names never run out
         drawn = [_pick(syllables, seed, F.lit(k)) for k in range(3 + attempt // 2)]
         ending = F.lit("")
@@ -183,15 +209,15 @@ def assign_replacements(units: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def _refilled(mention: Column, digits: Column) -> Column:
-    """The mention with its digits replaced in turn."""
+def _refilled(mention: Column, new: Column, places: str) -> Column:
+    """The mention with its characters of the class ``places`` replaced in turn."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
 
     def step(state, c):
-        digit = c.rlike(r"\d")
+        place = c.rlike(places)
         return F.struct(
-            F.concat(state.text, F.when(digit, F.substr(digits, state.next, F.lit(1))).otherwise(c)).alias("text"),
-            (state.next + digit.cast("int")).alias("next"),
+            F.concat(state.text, F.when(place, F.substr(new, state.next, F.lit(1))).otherwise(c)).alias("text"),
+            (state.next + place.cast("int")).alias("next"),
         )
 
     return F.aggregate(F.split(mention, ""), start, step, lambda s: s.text)
@@ -227,7 +253,8 @@ def _rewritten(mention: Column, known: Column, key: str) -> Column:
     kind = _kind(mention)
     new = F.element_at(known, F.concat_ws(" ", F.element_at(_units(mention), 1).kind, F.element_at(_units(mention), 1).key))
     upper = F.when(F.upper(mention) == mention, F.upper(new)).otherwise(new)
-    return F.when(kind == "name", _rewritten_name(mention, known, key)).when(kind.isin("phone", "card"), _refilled(mention, new)).otherwise(upper)
+    out = F.when(kind == "name", _rewritten_name(mention, known, key)).when(kind.isin(NUMBERS), _refilled(mention, new, r"\d"))
+    return out.when(kind == "iban", _refilled(mention, new, r"\S")).when(kind == "access key", new).otherwise(upper)
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

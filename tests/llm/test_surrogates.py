@@ -97,6 +97,32 @@ def test_tokens_of_any_length_are_replaced(spark):
     assert n == 1 and re.fullmatch("key [0-9a-f]{128} end", text) and token not in text
 
 
+def test_account_numbers_addresses_and_access_keys(spark):
+    def valid(iban):
+        return int("".join(str(int(c, 36)) for c in (iban[4:] + iban[:4]).replace(" ", ""))) % 97 == 1
+
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"]
+    for old, (text, n) in zip(ibans, run(spark, [f"IBAN {x}, thanks" for x in ibans]), strict=True):
+        new = text.removeprefix("IBAN ").removesuffix(", thanks")
+        assert n == 1 and new != old and new[:2] == old[:2] and valid(new.replace(" ", ""))
+        assert re.sub(r"\d", "0", re.sub("[A-Z]", "A", new)) == re.sub(r"\d", "0", re.sub("[A-Z]", "A", old))
+    others = {
+        "AKIA" + "Q7ZB" * 4: "AKIA[A-Z]\\d[A-Z]{3}\\d[A-Z]{3}\\d[A-Z]{3}\\d[A-Z]{2}", "ghp_" + "aB3d" * 9: "ghp_(?:[a-z][A-Z]\\d[a-z]){9}",
+        "2001:0db8:85a3:0000:0000:8a2e:0370:7334": "2001:db8(?::[0-9a-f]{4}){6}", "fe80::1a2b": "2001:db8(?::[0-9a-f]{4}){6}",
+        "536-22-8711": r"5\d\d-\d\d-\d{4}",
+    }
+    for (old, new), (text, n) in zip(others.items(), run(spark, [f"({x}) x" for x in others]), strict=True):
+        assert n == 1 and old not in text and re.fullmatch(rf"\({new}\) x", text), text
+    clean = ["std::vector, abc::def, 12:30:45, 00:1a:2b:3c:4d:5e", "task-based sk-learn-compatible-estimators", "AB12 and CD34 EFGH", "000-12-3456"]
+    assert run(spark, clean) == [(t, 0) for t in clean]
+
+
+def test_ordinary_words_stay_where_they_are_no_names(spark):
+    (text, n), = run(spark, ["May Ms May Day come in May? Day will. Will Mr Will Hart? Hart may."])
+    made = re.fullmatch(r"May Ms (\w+) (\w+) come in May\? (\w+) will\. Will Mr (\w+) (\w+)\? (\w+) may\.", text)
+    assert made and n == 4 and made[2] == made[3] != "Day" and made[5] == made[6] != "Hart" and made[1] != "May" and made[4] != "Will"
+
+
 def test_replacements_are_distinct_and_new(spark):
     """10,000 given names of each script, and two that are draws for others: no two alike, no patchwork."""
     names = spark.range(10_000).select(F.concat(F.lit("name"), "id").alias("key"), F.element_at(F.array(*map(F.lit, "mfe")), (F.col("id") % 3 + 1).cast("int")).alias("gender"))
