@@ -56,13 +56,14 @@ _NATIONAL = [
 # What access keys of well-known services start with, by the characters that follow.
 _CAPITAL_KEYS = "AKIA|ASIA"
 _MIXED_KEYS = "gh[opsur]_|github_pat_|glpat-|sk-|sk_live_|sk_test_|pk_live_|xox[abprs]-|AIza"
+# The rarer forms first look at a few characters, as most places in a text fail there.
 FORMS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "token": r"(?<![\p{L}\d])(?:(?=[a-f]*\d)[0-9a-f]{32,}|(?=[A-F]*\d)[0-9A-F]{32,})(?![\p{L}\d])",
-    "access key": rf"(?<![\w-])(?:(?:{_CAPITAL_KEYS})[A-Z0-9]{{16}}|(?:{_MIXED_KEYS})(?=[A-Za-z_-]*\d)[\w-]{{20,}})(?![\w-])",
-    "iban": r"(?<![\p{L}\d])[A-Z]{2}\d\d(?=(?: ?[A-Z0-9]){11,30}(?![\p{L}\d]))(?=(?:[A-Z ]*\d){7})(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\d])",
-    "ipv6": r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
-    "social security": r"(?<!\d)(?<!\d[.,:/-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
+    "access key": rf"(?=[Agpsx][IKShiklo])(?<![\w-])(?:(?:{_CAPITAL_KEYS})[A-Z0-9]{{16}}|(?:{_MIXED_KEYS})(?=[A-Za-z_-]*\d)[\w-]{{20,}})(?![\w-])",
+    "iban": r"(?=[A-Z]{2}\d\d)(?<![\p{L}\d])[A-Z]{2}\d\d(?=(?: ?[A-Z0-9]){11,30}(?![\p{L}\d]))(?=(?:[A-Z ]*\d){7})(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\d])",
+    "ipv6": r"(?=[0-9A-Fa-f]{1,4}:)(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    "social security": r"(?=\d{3}-)(?<!\d)(?<!\d[.,:/-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\) ?)\d{2,8}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
     rf"|(?<!\d)(?<!\d[.,:/-])(?:{'|'.join(_NATIONAL)})(?!\d)",
