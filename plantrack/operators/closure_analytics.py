@@ -58,6 +58,28 @@ def time_to_close(closures: DataFrame) -> DataFrame:
     )
 
 
+def closure_deadline_compliance(closures: DataFrame) -> DataFrame:
+    """Request closures on time, late and without a deadline, per mapped portfolio and closure month.
+
+    A closure on the day of its deadline is on time, whatever the hour.
+    """
+    rows = _mapped(closures).withColumns({"days_late": F.datediff("closed_on", F.to_date("due_at")), "n": copies(closures)})
+    count = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    late = F.col("days_late") > 0
+    out = rows.groupBy("portfolio", F.year("closed_on").alias("year"), F.month("closed_on").alias("month")).agg(
+        F.sum("n").alias("closures"),
+        count(F.col("days_late") <= 0).alias("on_time"),
+        count(late).alias("late"),
+        count(F.col("days_late").isNull()).alias("no_deadline"),
+        F.sum(F.when(late, F.col("days_late") * F.col("n"))).alias("sum_days_late"),
+    )
+    return out.select(
+        "portfolio", "year", "month", "closures", "on_time", "late", "no_deadline",
+        F.try_divide(F.col("on_time") * 100.0, F.col("on_time") + F.col("late")).cast("double").alias("on_time_pct"),
+        F.try_divide("sum_days_late", "late").alias("avg_days_late"),
+    )
+
+
 def time_to_close_quantiles_approx(closures: DataFrame) -> DataFrame:
     """Median and 90th percentile of days to close per mapped portfolio, as values that occur.
 
@@ -229,6 +251,17 @@ SELECT portfolio, closed_on, closures,
 FROM per"""
 )
 
+# Result SQL (DuckDB): request closures by their deadline.
+CLOSURE_DEADLINE_COMPLIANCE_SQL = (
+    "WITH "
+    + ALL_CLOSURES_CTE
+    + f""", d AS (SELECT {_MAPPED} AS portfolio, closed_on, closed_on - CAST(due_at AS DATE) AS days FROM all_closures)
+SELECT portfolio, CAST(year(closed_on) AS INT) AS year, CAST(month(closed_on) AS INT) AS month, COUNT(*) AS closures,
+       COUNT(*) FILTER (days <= 0) AS on_time, COUNT(*) FILTER (days > 0) AS late, COUNT(*) FILTER (days IS NULL) AS no_deadline,
+       COUNT(*) FILTER (days <= 0) * 100.0::DOUBLE / NULLIF(COUNT(days), 0) AS on_time_pct, AVG(days) FILTER (days > 0) AS avg_days_late
+FROM d GROUP BY 1, 2, 3"""
+)
+
 _DAYS_CTE = f""", d AS (SELECT {_MAPPED} AS portfolio, closed_on, closed_on - CAST(entered_at AS DATE) AS days
            FROM all_closures WHERE entered_at IS NOT NULL)"""
 

@@ -216,6 +216,11 @@ def unplanned_closures(spark: SparkSession, root: str, closure_table: str | None
     return CA.unplanned_closures(_request_closures(spark, root, closure_table), plan)
 
 
+def closure_deadline_compliance(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
+    """Share of request closures made by their deadline, per mapped portfolio and closure month."""
+    return CA.closure_deadline_compliance(_request_closures(spark, root, closure_table))
+
+
 def owner_closure_share_monthly(spark: SparkSession, root: str, closure_table: str | None = None) -> DataFrame:
     """Each owner's share of a mapped portfolio's request closures per closure month."""
     return CA.owner_closure_share_monthly(_request_closures(spark, root, closure_table))

@@ -50,6 +50,7 @@ CASES = [
     ("closures_by_owner_daily", analytics.closures_by_owner_daily, CA.CLOSURES_BY_OWNER_DAILY_SQL),
     ("closures_cumulative_by_year", analytics.closures_cumulative_by_year, CA.CLOSURES_CUMULATIVE_BY_YEAR_SQL),
     ("time_to_close", analytics.time_to_close, CA.TIME_TO_CLOSE_SQL),
+    ("closure_deadline_compliance", analytics.closure_deadline_compliance, CA.CLOSURE_DEADLINE_COMPLIANCE_SQL),
     ("unplanned_closures", analytics.unplanned_closures, CA.UNPLANNED_CLOSURES_SQL),
     ("owner_closure_share_monthly", analytics.owner_closure_share_monthly, CA.OWNER_CLOSURE_SHARE_MONTHLY_SQL),
     ("followup_after_closure_lag", analytics.followup_after_closure_lag, CA.FOLLOWUP_AFTER_CLOSURE_LAG_SQL),

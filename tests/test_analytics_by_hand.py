@@ -111,3 +111,16 @@ def test_top_owners(spark):
         (2021, 4, 1, "a", 2, 2), (2021, 4, 2, "b", 1, 3), (2021, 4, 3, "B", 1, 2), (2021, 4, 4, "c", 1, 2), (2021, 4, 5, "d", 0, 1),
         (2021, 5, 1, "a", 0, 0),
     )
+
+
+def test_closures_by_their_deadline(spark):
+    at = lambda day, hour: dt.datetime.combine(day, dt.time(hour))
+    lines = [  # portfolio, deadline, closure day, copies
+        (PC, at(TUE, 0), TUE, 2), (PC, at(FRI, 9), TUE, 1), (PC, at(MON, 23), TUE, 3), (PC, at(MON, 1), FRI, 1), (PC, None, FRI, 1),
+        (GC, at(WED, 9), WED, 1), (MERGED, at(TUE, 9), WED, 1), (None, None, WED, 4), (PC, at(MON, 0), dt.date(2021, 5, 3), 1),
+    ]
+    closures = spark.createDataFrame(lines, "portfolio string, due_at timestamp_ntz, closed_on date, copies long")
+    assert _rows(CA.closure_deadline_compliance(closures), "*") == _expected(
+        (PC, 2021, 4, 8, 3, 4, 1, 300 / 7, 1.75), (MERGED, 2021, 4, 2, 1, 1, 0, 50.0, 1.0),
+        (None, 2021, 4, 4, 0, 0, 4, None, None), (PC, 2021, 5, 1, 0, 1, 0, 0.0, 7.0),
+    )
