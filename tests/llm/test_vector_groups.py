@@ -50,3 +50,15 @@ def test_groups_equal_comparing_every_pair(spark, monkeypatch, cosine, part):
 
 def test_no_vectors(spark):
     assert similar_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_vectors_are_not_shuffled_for_each_comparison(spark, monkeypatch):
+    """What is kept on disk must grow with the vectors, not with the pairs of them that are compared."""
+    monkeypatch.setattr(vector_groups, "PART", 50)
+    x = np.random.default_rng(1).normal(size=(1000, 8))
+    classes = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "first long, copies long, vector array<float>")
+    tiles = vector_groups._tiles(classes, 0.9).localCheckpoint()
+    held = [i for row in tiles.collect() for i in row.id]
+    assert sorted(held) == list(range(1000)) and tiles.count() > 10
+    plan = vector_groups._links(tiles, 0.9)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
