@@ -114,16 +114,23 @@ def backlog_rollup_cube(snapshots: DataFrame, day: str | dt.date) -> DataFrame:
 
 def case_lifecycle(snapshots: DataFrame) -> DataFrame:
     """First and last export day of every case, days present, and days in the request phase."""
-    per_day = (
+    # A month's days are bits of one number, so a case takes a row per month and not one per day.
+    bit = F.expr("shiftleft(1L, day(snapshot_date))")
+    per_month = (
         snapshots.where(F.col("case_id").isNotNull())
-        .groupBy("case_id", "snapshot_date")
-        .agg(F.max(is_exactly("phase", REQUEST_PHASE).cast("int")).alias("_req"))
-    )
-    return per_day.groupBy("case_id").agg(
-        F.min("snapshot_date").alias("first_seen"),
-        F.max("snapshot_date").alias("last_seen"),
-        F.count(F.lit(1)).cast("int").alias("days_present"),
-        F.sum("_req").cast("int").alias("request_days"),
+        .groupBy("case_id", F.trunc("snapshot_date", "month"))
+        .agg(
+            F.min("snapshot_date").alias("_first"),
+            F.max("snapshot_date").alias("_last"),
+            F.bit_or(bit).alias("_days"),
+            F.bit_or(F.when(is_exactly("phase", REQUEST_PHASE), bit).otherwise(0)).alias("_requests"),
+        )
+    )
+    return per_month.groupBy("case_id").agg(
+        F.min("_first").alias("first_seen"),
+        F.max("_last").alias("last_seen"),
+        F.sum(F.bit_count("_days")).cast("int").alias("days_present"),
+        F.sum(F.bit_count("_requests")).cast("int").alias("request_days"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -57,3 +58,7 @@ def test_plan_cutoff_reaches_the_scan(spark, sf001):
 def test_stock_filter_reaches_the_scan(spark, sf001):
     plan = _plan(analytics.stock_on_date(spark, sf001))
     assert "EqualTo(entered_on,15/10/2019)" in plan
+
+
+def test_a_case_is_not_held_once_per_day(spark, sf001):
+    assert "hashpartitioning(case_id, snapshot_date" not in re.sub(r"#\d+L?", "", _plan(analytics.case_lifecycle(spark, sf001)))
