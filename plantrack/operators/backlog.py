@@ -190,9 +190,20 @@ def reopened_requests(snapshots: DataFrame) -> DataFrame:
     return later.groupBy("case_id", "first_exit").agg(F.min("d").alias("reentry"))
 
 
+def _digest(columns: list[str]) -> F.Column:
+    """16 bytes of the SHA-256 digest of the columns' values (nulls equal), to compare lines without moving them whole.
+
+    Every value is preceded by its length, so different values never give the same text.
+    """
+    texts = [F.col(f"`{c}`").cast("string") for c in columns]
+    sized = [F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]
+    return F.substring(F.unhex(F.sha2(F.concat(*sized), 256)), 1, 16)
+
+
 def duplicate_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """Lines, distinct lines (all columns, nulls equal) and exact repeats per export day."""
-    distinct_rows = snapshots.groupBy(*snapshots.columns).agg(F.count(F.lit(1)).alias("_n"))
+    line = _digest([c for c in snapshots.columns if c != "snapshot_date"])
+    distinct_rows = snapshots.groupBy("snapshot_date", line.alias("_line")).agg(F.count(F.lit(1)).alias("_n"))
     per_day = distinct_rows.groupBy("snapshot_date").agg(
         F.sum("_n").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
     )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
 
+from plantrack.operators import backlog
 from plantrack.plans import analytics, report
 
 
@@ -62,3 +64,16 @@ def test_stock_filter_reaches_the_scan(spark, sf001):
 
 def test_a_case_is_not_held_once_per_day(spark, sf001):
     assert "hashpartitioning(case_id, snapshot_date" not in re.sub(r"#\d+L?", "", _plan(analytics.case_lifecycle(spark, sf001)))
+
+
+@pytest.mark.parametrize("query", [analytics.duplicate_snapshot_rows])
+def test_lines_are_compared_without_moving_them_whole(spark, sf001, query):
+    moved = re.findall(r"\) Exchange\nInput [^\n]*", _plan(query(spark, sf001)))
+    assert moved and not any("owner" in columns for columns in moved)
+
+
+def test_unlike_lines_are_not_taken_for_repeats(spark):
+    day = dt.date(2021, 4, 1)
+    texts = [("a", "b"), ("a1:b", None), (None, "a1:b"), ("a", "b"), ("-", None), (None, "-"), ("", None), (None, "")]
+    lines = spark.createDataFrame([(day, *t) for t in texts], "snapshot_date date, team string, owner string")
+    assert [tuple(r) for r in backlog.duplicate_snapshot_rows(lines).collect()] == [(day, 8, 7, 1)]
