@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantrack.functions import day_lit, is_exactly, map_exact
-from plantrack.schemas import PORTFOLIO_MAP, REQUEST_PHASE
+from plantrack.schemas import PORTFOLIO_MAP, REQUEST_PHASE, SNAPSHOT_KEY
 
 
 def _midnight(day_col: str) -> F.Column:
@@ -212,8 +212,10 @@ def duplicate_snapshot_rows(snapshots: DataFrame) -> DataFrame:
 
 def repeated_case_keys(snapshots: DataFrame) -> DataFrame:
     """Backlog keys occurring more than once in one export, with their distinct lines and phases."""
-    distinct_rows = snapshots.groupBy(*snapshots.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = distinct_rows.groupBy("snapshot_date", "case_id", "entered_at", "claim_no").agg(
+    key = ["snapshot_date", *SNAPSHOT_KEY]
+    line = _digest([c for c in snapshots.columns if c not in (*key, "phase")])
+    distinct_rows = snapshots.groupBy(*key, "phase", line.alias("_line")).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = distinct_rows.groupBy(*key).agg(
         F.sum("_n").cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias("distinct_lines"),
         F.countDistinct("phase").alias("phases"),

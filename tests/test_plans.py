@@ -66,7 +66,7 @@ def test_a_case_is_not_held_once_per_day(spark, sf001):
     assert "hashpartitioning(case_id, snapshot_date" not in re.sub(r"#\d+L?", "", _plan(analytics.case_lifecycle(spark, sf001)))
 
 
-@pytest.mark.parametrize("query", [analytics.duplicate_snapshot_rows])
+@pytest.mark.parametrize("query", [analytics.duplicate_snapshot_rows, analytics.repeated_case_keys])
 def test_lines_are_compared_without_moving_them_whole(spark, sf001, query):
     moved = re.findall(r"\) Exchange\nInput [^\n]*", _plan(query(spark, sf001)))
     assert moved and not any("owner" in columns for columns in moved)
