@@ -77,3 +77,8 @@ def test_unlike_lines_are_not_taken_for_repeats(spark):
     texts = [("a", "b"), ("a1:b", None), (None, "a1:b"), ("a", "b"), ("-", None), (None, "-"), ("", None), (None, "")]
     lines = spark.createDataFrame([(day, *t) for t in texts], "snapshot_date date, team string, owner string")
     assert [tuple(r) for r in backlog.duplicate_snapshot_rows(lines).collect()] == [(day, 8, 7, 1)]
+
+
+def test_ranked_rows_are_kept_as_a_compressed_table(spark, sf001):
+    plan = _plan(analytics.case_timeline(spark, sf001))
+    assert "Scan parquet" in plan and "ExistingRDD" not in plan
