@@ -1,115 +1,112 @@
 """Every case's current state, kept up to date while backlog exports arrive in any order.
 
-The stream's state store holds each case's history: per day its phases and its lines, equal days
-in a row stored once. A batch therefore touches only the cases whose rows it brings, and an export
-that loads late simply fills in its day. What no single case can know, namely which days have an
-export at all, is kept beside the table: a case that is gone leaves the backlog, and a request that
-vanished counts as closed, when another case's rows show that the next export has come.
+Beside the table of states lies the history that it follows from: for each line of a case and each
+phase, the runs of days in which the exports had it. Lines stay as they are for days or weeks, so
+the history has far fewer rows than the exports. Each batch adds its rows to it, and an export that
+loads late simply fills in its day. The days that have an export at all are kept too: a case that
+is gone leaves the backlog, and a request that vanished counts as closed, when another case's rows
+show that the next export has come.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plantrack.functions import is_exactly
 from plantrack.operators.closures import ALL_CLOSURES_CTE
-from plantrack.runtime import path_exists
-from plantrack.schemas import BACKLOG_SNAPSHOTS, REQUEST_PHASE
+from plantrack.runtime import path_exists, written_table
+from plantrack.schemas import BACKLOG_SNAPSHOTS, REQUEST_PHASE, SNAPSHOT_KEY
 
-#: What a batch knows of a case; days count from 1970-01-01. ``left_on`` are days with requests of
-#: which the next day has no line of the case, ``seen`` the days that the batch brought.
-_FOUND = "case_id bigint, last_day int, state string, since int, closed_on int, left_on array<int>, seen array<int>"
-_FACTS = [f.split()[0] for f in _FOUND.split(", ")[:-1]]
-REQUEST, OTHER = 1, 2
+#: Days count from 1970-01-01.
+_RUNS = "case_id bigint, entered_at timestamp_ntz, claim_no bigint, phase string, first int, last int"
 
 STATE_COLUMNS = ("case_id", "last_day", "state", "state_since", "in_backlog", "last_closed_on")
 
 
-def _unpacked(stored: str) -> dict[int, tuple[set, dict]]:
-    return {day: (set(phases), dict(lines)) for first, last, phases, lines in json.loads(stored) for day in range(first, last + 1)}
-
-
-def _packed(history: dict[int, tuple[set, dict]]) -> str:
-    runs: list[list] = []
-    for day, (phases, lines) in sorted(history.items()):
-        held = [sorted(phases), sorted(lines.items())]
-        if runs and runs[-1][1] == day - 1 and runs[-1][2:] == held:
-            runs[-1][1] = day
-        else:
-            runs.append([day, day, *held])
-    return json.dumps(runs, ensure_ascii=False)
-
-
-def _closed(lines: dict[str, int], following: dict[str, int]) -> bool:
-    """Whether a request among ``lines`` has no line on the next day, or one in another phase."""
-    return any(kinds & REQUEST and following.get(line, OTHER) & OTHER for line, kinds in lines.items())
+def _with_start(runs: DataFrame, *by: str) -> DataFrame:
+    """``runs`` with the day since which the runs of the same ``by`` have no gap (column ``start``)."""
+    order = Window.partitionBy(*by).orderBy("first")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = runs.withColumn("start", F.when(before.isNull() | (F.col("first") > before + 1), F.col("first")))
+    return starts.withColumn("start", F.max("start").over(order))
 
 
-def follow_case(key: tuple, frames: Iterator[pd.DataFrame], store: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a case's new rows to its history and say where it stands now. Repeated rows change nothing."""
-    history = _unpacked(store.get[0]) if store.exists else {}
-    seen = set()
-    for frame in frames:
-        for day, line, phase, kind in zip(frame["day"], frame["line"], frame["phase"], frame["kind"]):
-            phases, lines = history.setdefault(int(day), (set(), {}))
-            lines[line] = lines.get(line, 0) | int(kind)
-            if isinstance(phase, str):
-                phases.add(phase)
-            seen.add(int(day))
-    store.update((_packed(history),))
-    last = since = max(history)
-    while since - 1 in history and history[since - 1][0] == history[last][0]:
-        since -= 1
-    requests = [day for day, (_, lines) in history.items() if any(kinds & REQUEST for kinds in lines.values())]
-    closed = [day for day in requests if day + 1 in history and _closed(history[day][1], history[day + 1][1])]
-    left = [day for day in requests if day + 1 not in history]
-    state = " + ".join(sorted(history[last][0])) or None
-    row = [key[0], last, state, since, max(closed, default=None), sorted(left), sorted(seen)]
-    found = pd.DataFrame([row], columns=[*_FACTS, "seen"])
-    yield found.astype({"case_id": "Int64", "closed_on": "Int64"})
+def _joined(runs: DataFrame) -> DataFrame:
+    """Runs of equal lines that touch or overlap, as one run each; repeated rows change nothing."""
+    line = [*SNAPSHOT_KEY, "phase"]
+    whole = _with_start(runs.repartition("case_id"), *line).groupBy(*line, "start").agg(F.max("last").alias("last"))
+    return whole.select(*line, F.col("start").alias("first"), "last")
 
 
-def _day(column: str):
-    return F.date_from_unix_date(column)
+def _states(runs: DataFrame, days: DataFrame) -> DataFrame:
+    """Where each case stands, from the whole history and the days that have an export."""
+    exported = days.agg(F.collect_set("day").alias("exported"))  # a number per calendar day
+    request = is_exactly("phase", REQUEST_PHASE)
+    # A request is closed on its last day if there is a next export, and on any day before one on
+    # which its line is there in another phase as well.
+    arrival = F.when(request, F.col("last")).otherwise(F.col("first"))
+    other = F.max(F.when(~request, F.col("last"))).over(Window.partitionBy(*SNAPSHOT_KEY).orderBy(arrival))
+    closed = F.when(F.array_contains("exported", F.col("last") + 1), F.col("last")).when(
+        other > F.col("first"), F.least("last", other) - 1
+    )
+    lines = runs.repartition("case_id").crossJoin(F.broadcast(exported)).select(
+        *runs.columns,
+        F.when(request, closed).alias("closed"),
+        (F.col("last") == F.array_max("exported")).alias("in_backlog"),
+    )
+    phases = _with_start(lines, "case_id", "phase").groupBy("case_id", "phase").agg(
+        F.max("last").alias("last"),
+        F.max_by("start", "last").alias("start"),
+        F.max("closed").alias("closed"),
+        F.max("in_backlog").alias("in_backlog"),
+    )
+    cases = phases.groupBy("case_id").agg(
+        F.max("last").alias("latest"),
+        F.max("closed").alias("closed"),
+        F.max("in_backlog").alias("in_backlog"),
+        F.collect_list(F.struct("phase", "start", "last")).alias("phases"),
+    )
+    now = F.filter("phases", lambda p: p.phase.isNotNull() & (p.last == F.col("latest")))
+    # The state began when the last of its phases did, or when the last other phase had ended.
+    since = F.transform(
+        F.filter("phases", lambda p: p.phase.isNotNull() | (F.size("now") == 0)),
+        lambda p: F.when(p.last == F.col("latest"), p.start).otherwise(p.last + 1),
+    )
+    return cases.withColumn("now", now).select(
+        "case_id",
+        F.date_from_unix_date("latest").alias("last_day"),
+        F.when(F.size("now") > 0, F.array_join(F.array_sort("now.phase"), " + ")).alias("state"),
+        F.date_from_unix_date(F.array_max(since)).alias("state_since"),
+        "in_backlog",
+        F.date_from_unix_date("closed").alias("last_closed_on"),
+    )
 
 
-def _slot(table_root: str, batch_id: int) -> str:
+def _slot(table_root: str, part: str, batch_id: int) -> str:
     """Batches write to two folders in turn, so each reads the one before it whole."""
-    return f"{table_root}/states/{batch_id % 2}"
+    return f"{table_root}/{part}/{batch_id % 2}"
 
 
 def _state_writer(spark: SparkSession, table_root: str):
-    facts = ", ".join(_FOUND.split(", ")[:-1])
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        new_days = batch.select("day").distinct().persist()
         try:
-            new_days = batch.select(F.explode("seen").alias("day")).distinct()
-            days, cases = new_days, batch.where("case_id is not null").select(*_FACTS)
+            # Rows without a case only show that their day has an export.
+            runs = batch.where("case_id is not null").select(
+                *SNAPSHOT_KEY, "phase", F.col("day").alias("first"), F.col("day").alias("last")
+            )
+            days = new_days
             if batch_id:
                 earlier = spark.read.schema("day int, batch_id int").parquet(f"{table_root}/days")
-                days = new_days.union(earlier.where(F.col("batch_id") < batch_id).select("day")).distinct()
-                before = spark.read.schema(facts).parquet(_slot(table_root, batch_id - 1))
-                cases = cases.unionByName(before.join(cases.select("case_id"), "case_id", "left_anti"))
-            exported = days.agg(F.collect_set("day").alias("exported"))  # a number per calendar day
-            gone = F.array_max(F.filter("left_on", lambda day: F.array_contains("exported", day + 1)))
-            current = cases.crossJoin(F.broadcast(exported)).select(
-                *_FACTS,
-                _day("since").alias("state_since"),
-                (F.col("last_day") == F.array_max("exported")).alias("in_backlog"),
-                _day(F.greatest("closed_on", gone)).alias("last_closed_on"),
-            )
-            current.write.mode("overwrite").parquet(_slot(table_root, batch_id))
-            # Last, as the sign that the batch's table is whole. A replay writes both again.
+                days = new_days.union(earlier.where(F.col("batch_id") < batch_id).select("day"))
+                runs = runs.unionByName(spark.read.schema(_RUNS).parquet(_slot(table_root, "runs", batch_id - 1)))
+            history = written_table(_joined(runs), _slot(table_root, "runs", batch_id))
+            _states(history, days).write.mode("overwrite").parquet(_slot(table_root, "states", batch_id))
+            # Last, as the sign that the batch's tables are whole. A replay writes them again.
             new_days.coalesce(1).write.mode("overwrite").parquet(f"{table_root}/days/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            new_days.unpersist()
 
     return write
 
@@ -117,8 +114,8 @@ def _state_writer(spark: SparkSession, table_root: str):
 def read_case_states(spark: SparkSession, table_root: str) -> DataFrame:
     """The table of current states as the last finished batch left it, one row per case."""
     days = spark.read.schema("day int, batch_id int").parquet(f"{table_root}/days")
-    rows = spark.read.parquet(_slot(table_root, days.agg(F.max("batch_id")).first()[0]))
-    return rows.withColumn("last_day", _day("last_day")).select(*STATE_COLUMNS)
+    last = days.agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(_slot(table_root, "states", last)).select(*STATE_COLUMNS)
 
 
 def follow_case_states(
@@ -135,20 +132,10 @@ def follow_case_states(
     reader = spark.readStream.schema(BACKLOG_SNAPSHOTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(landing).select(
-        "case_id",
-        F.unix_date("snapshot_date").alias("day"),
-        F.struct("entered_at", "claim_no").cast("string").alias("line"),
-        "phase",
-        F.when(is_exactly("phase", REQUEST_PHASE), REQUEST).otherwise(OTHER).alias("kind"),
-        # Rows without a case only show that their day has an export; each day's make a group of their own.
-        F.when(F.col("case_id").isNull(), F.unix_date("snapshot_date")).alias("apart"),
-    )
     query = (
-        rows.groupBy("case_id", "apart")
-        .applyInPandasWithState(follow_case, _FOUND, "history string", "update", GroupStateTimeout.NoTimeout)
+        reader.parquet(landing)
+        .select(*SNAPSHOT_KEY, "phase", F.unix_date("snapshot_date").alias("day"))
         .writeStream.foreachBatch(_state_writer(spark, root))
-        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

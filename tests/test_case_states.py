@@ -47,6 +47,16 @@ def test_states_by_hand(spark):
     assert arrive((3, 2, 20, None), (4, 2, 20, None), (3, 2, 21, REQ))[2] == (day(4), None, day(4), True, day(3))
 
 
+def test_history_is_a_short_table(spark):
+    """Executors hold no case's history in memory, and a line that stays as it is costs one row."""
+    landing, table, checkpoint = _folders()
+    for days in (range(1, 11), range(16, 26), range(11, 16)):
+        _exports(spark, [(day, case, 10, REQ) for day in days for case in range(20)]).write.mode("append").parquet(landing)
+        follow_case_states(spark, landing, table, checkpoint)
+    assert not os.path.exists(f"{checkpoint}/state")
+    assert spark.read.parquet(f"{table}/runs/0").count() == 20
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_equals_the_batch_answer_after_a_restart(spark, request, folder):
     root = request.getfixturevalue(folder)
