@@ -60,8 +60,10 @@ def _closure_batch_writer(spark: SparkSession, staged_root: str, out_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # 1. Stage the batch under its own id: a replay of this id overwrites, never appends.
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
+            batch.drop("loaded_at")  # closures do not depend on it
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
+            .option("compression", "zstd")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date", "batch_id")
             .parquet(staged_root)
@@ -78,7 +80,7 @@ def _closure_batch_writer(spark: SparkSession, staged_root: str, out_root: str):
         compared = sorted({d for a in affected for d in (a, a + _ONE_DAY)})
         folders = [sinks.day_partition_path(staged_root, "snapshot_date", d) for d in compared]
         staged = spark.read.schema(BACKLOG_SNAPSHOTS).option("basePath", staged_root)
-        snaps = staged.parquet(*(f for f in folders if path_exists(spark, f))).select(*_SNAPSHOT_COLUMNS)
+        snaps = staged.parquet(*(f for f in folders if path_exists(spark, f))).drop("loaded_at")
         ready = [r.plan_day for r in C.plan_days(snaps).where(F.col("plan_day").isin(wanted)).collect()]
         if not ready:
             return
